@@ -21,6 +21,7 @@ from aislekit.operators.prompts import label_prompts, prompt_context
 from aislekit.operators.providers import PROVIDERS, request_body
 from aislekit.session import new_run_dir
 from aislekit.sources.reviews import review_lines_clean
+from aislekit.sources.supplier_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from aislekit.sources.tables import read_table
 
 LABEL_REVIEW_COLUMNS = ("review_id", "text", "status", "category", "subcategory", "tags", "attempts", "error")
@@ -164,15 +165,6 @@ CSV_SCHEMA = StructType(
         StructField("tags", StringType()),
     ]
 )
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 
 
 def export_labelled_csv(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
@@ -181,8 +173,8 @@ def export_labelled_csv(spark: SparkSession, result: DataFrame, path: str) -> Da
     rows = result.where(F.col("status") == "labelled").select(
         "review_id", "text", "category", "subcategory", F.array_join("tags", ", ").alias("tags")
     )
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "true").csv(path)
-    return spark.read.schema(CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    return spark.read.schema(CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def labelled_export_csv_job(spark, base, out=None) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from aislekit.operators import checks, eligibility, events, funnel, mart, orders, registry
+from aislekit.operators import suppliers as S
 from aislekit.plans import delivery
+from aislekit.plans import suppliers as SP
 from aislekit.sources.tables import MartInputs
 
 from oracle import assert_same
@@ -88,3 +90,20 @@ def test_mart_input_checks(inputs, sf001):
 )
 def test_marts(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+# --- Supplier reports -----------------------------------------------------------
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (SP.extract_job, S.SUPPLIER_EXTRACT_SQL),
+        (SP.report_names_job, S.SUPPLIER_REPORT_NAMES_SQL),
+        (SP.row_profile_job, S.SUPPLIER_ROW_PROFILE_SQL),
+        (SP.smallest_suppliers_job, S.SMALLEST_SUPPLIERS_SQL),
+        (SP.pivot_job, S.SUPPLIER_PIVOT_SQL),
+    ],
+)
+def test_supplier_queries(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
