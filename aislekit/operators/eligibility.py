@@ -58,19 +58,14 @@ def order_service() -> Column:
     return first_match(cases, DEFAULT_ORDER_SERVICE)
 
 
-def mapped_orders(orders: DataFrame) -> DataFrame:
-    """Eligible orders, one row per order, with mapped keys and price.
-
-    Copies of an order are identical rows, so deduplicating on
-    (created_dt, order_id) equals deduplicating on order_id, and leaves the
-    rows hash-partitioned on the economics join key.
-    """
+def order_rules(orders: DataFrame) -> DataFrame:
+    """Eligible order rows with mapped keys and price (copies kept)."""
     eligible = orders.where(
         (F.col("is_cancelled") == 0)
         & F.col("order_source").isin(*ORDER_SOURCES)
         & valid_id("user_id")
     )
-    return eligible.dropDuplicates(["created_dt", "order_id"]).select(
+    return eligible.select(
         "order_id",
         "user_id",
         F.col("created_dt").alias("event_date"),
@@ -88,6 +83,16 @@ def mapped_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def mapped_orders(orders: DataFrame) -> DataFrame:
+    """Eligible orders, one row per order, with mapped keys and price.
+
+    Copies of an order are identical rows, so deduplicating on
+    (event_date, order_id) equals deduplicating on order_id, and leaves the
+    rows hash-partitioned on the economics join key.
+    """
+    return order_rules(orders).dropDuplicates(["event_date", "order_id"])
+
+
 ELIGIBLE_ORDER_COLUMNS = (
     "order_id",
     "user_id",
