@@ -65,3 +65,25 @@ FROM order_economics GROUP BY create_date, order_id HAVING count(*) > 1
 UNION ALL
 SELECT 'first_seen_repeated', user_id, count(*) FROM first_seen GROUP BY user_id HAVING count(*) > 1
 """
+
+
+def partition_audit_sql(mart_sql: str) -> str:
+    """DuckDB SQL auditing a mart: every day of the event span, one day
+    either side, rows per day."""
+    return f"""
+WITH m AS ({mart_sql}),
+span AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM app_events),
+days AS (SELECT CAST(unnest(range(span.lo - 1, span.hi + 2, INTERVAL 1 DAY)) AS DATE) AS event_date FROM span)
+SELECT d.event_date, count(m.event_date) AS n_rows
+FROM days d LEFT JOIN m ON m.event_date = d.event_date GROUP BY d.event_date
+"""
+
+
+def _daily_mart_sql() -> str:
+    from aislekit.operators.mart import DAILY_MART_SQL
+
+    return DAILY_MART_SQL
+
+
+# Reference SQL (DuckDB) for the audit of the daily mart over the event span.
+PARTITION_AUDIT_SQL = partition_audit_sql(_daily_mart_sql())

@@ -38,3 +38,12 @@ FROM app_events, t
 WHERE event_date < t.today AND event_date >= t.today - 30
 GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) for the rollup over all days before the default day.
+EVENT_ROLLUP_ALL_DAYS_SQL = """
+WITH t AS (SELECT max(event_date) + 1 AS today FROM app_events)
+SELECT event_date, user_id, service_name, count(DISTINCT event_id) AS event_count,
+  list_sort(list_distinct(list(event_name))) AS events
+FROM app_events, t WHERE event_date < t.today
+GROUP BY ALL
+"""

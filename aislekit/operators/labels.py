@@ -328,3 +328,46 @@ def label_stats(labelled_rows: DataFrame) -> DataFrame:
         F.lit("total").alias("kind"), F.lit("").alias("label"), "n", F.lit(1).alias("rank")
     )
     return total.unionByName(ranked)
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------
+
+_OCCURRENCES_SQL = """
+SELECT 'category' AS kind, category AS label, review_id, 0 AS pos FROM labelled_reviews
+WHERE text IS NOT NULL AND category IS NOT NULL
+UNION ALL
+SELECT 'subcategory', subcategory, review_id, 0 FROM labelled_reviews WHERE subcategory IS NOT NULL
+UNION ALL
+SELECT 'tag', z[1], review_id, z[2] FROM (
+  SELECT review_id, unnest(list_zip(tags, range(0, len(tags)))) AS z FROM labelled_reviews WHERE tags IS NOT NULL
+) WHERE z[1] IS NOT NULL AND z[1] <> ''
+"""
+
+# Reference SQL (DuckDB) for the ranked taxonomy.
+TAXONOMY_SQL = f"""
+SELECT kind, label, count(*) AS n, min(review_id) AS first_seen,
+  row_number() OVER (PARTITION BY kind ORDER BY count(*) DESC, min((review_id, pos))) AS rank
+FROM ({_OCCURRENCES_SQL}) GROUP BY kind, label
+"""
+
+# Reference SQL (DuckDB) for the labels offered in prompts (5, 15, 30).
+TOP_LABELS_SQL = f"""
+SELECT * FROM ({TAXONOMY_SQL})
+WHERE (kind = 'category' AND rank <= 5) OR (kind = 'subcategory' AND rank <= 15) OR (kind = 'tag' AND rank <= 30)
+"""
+
+# Reference SQL (DuckDB) for the alphabetical tag vocabulary.
+TAG_VOCABULARY_SQL = f"""
+SELECT row_number() OVER (ORDER BY label) AS pos, label AS tag FROM ({TAXONOMY_SQL}) WHERE kind = 'tag'
+"""
+
+# Reference SQL (DuckDB) for three examples per category, 200 characters wide.
+FEW_SHOT_EXAMPLES_SQL = """
+SELECT category, pos, review_id,
+  CASE WHEN length(text) > 200 THEN substring(text, 1, 200) || '...' ELSE text END AS example,
+  coalesce(subcategory, '') AS subcategory, coalesce(tags, []) AS tags
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY review_id) AS pos
+  FROM labelled_reviews WHERE text IS NOT NULL AND category IS NOT NULL
+) WHERE pos <= 3
+"""

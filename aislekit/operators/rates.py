@@ -284,3 +284,11 @@ def cross_validate_forest(spark: SparkSession, samples: DataFrame, k: int = 5, *
         ]
     )
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) for the token counts.
+TOKEN_COUNTS_SQL = """
+SELECT sample_id, 'g' || t AS feature, count(*) AS n
+FROM (SELECT sample_id, unnest(string_split(glyph_ids, ',')) AS t FROM rate_samples WHERE glyph_ids IS NOT NULL)
+GROUP BY sample_id, t
+"""

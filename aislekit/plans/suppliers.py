@@ -49,16 +49,17 @@ def export_split_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, out=Non
     )
 
 
-def reconcile(spark: SparkSession, base: str, export_path: str, month=S.DEFAULT_MONTH, suppliers=None) -> DataFrame:
-    """Reconcile an export folder (as it is now) with the source extract."""
+def reconcile(spark: SparkSession, base: str, out: str, month=S.DEFAULT_MONTH, suppliers=None) -> DataFrame:
+    """Reconcile an export (its folders as they are now) with the source extract."""
     extract = extract_job(spark, base, month, suppliers)
     names = report_names_job(spark, base, month, suppliers)
     source = extract.join(names.select("supplier_id", "report_name"), "supplier_id")
-    return reconcile_export(source, read_export(spark, export_path))
+    manifest = spark.read.parquet(f"{out}/manifest")
+    return reconcile_export(source, read_export(spark, f"{out}/export", manifest))
 
 
 def export_reconciliation_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, out=None) -> DataFrame:
     """Export the month, then read the files back and reconcile them."""
     out = out or new_run_dir(spark, "supplier_reconciliation")
     export_split_job(spark, base, month, suppliers, out)
-    return reconcile(spark, base, f"{out}/export", month, suppliers)
+    return reconcile(spark, base, out, month, suppliers)

@@ -85,3 +85,14 @@ def salvage_annotations(docs: DataFrame) -> DataFrame:
         F.try_variant_get(v, key_path(SUBCATEGORY_KEY), "string").alias("subcategory"),
         tags.alias("tags"),
     )
+
+
+# Unicode white space as Java's (?U)\s sees it, for the DuckDB reference below.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Reference SQL (DuckDB) for the cleaned review lines.
+REVIEW_LINES_CLEAN_SQL = f"""
+SELECT review_id, file_name, line_no, t AS text FROM (
+  SELECT *, regexp_replace(regexp_replace(line, '^{_WS}+', ''), '{_WS}+$', '') AS t FROM review_inbox
+) WHERE t <> ''
+"""

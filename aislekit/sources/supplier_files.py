@@ -89,6 +89,23 @@ SALES_COLUMNS = (
 SALES_SCHEMA = _schema(SALES_COLUMNS)
 
 
+# Characters Spark escapes (as %XX) in partition folder names.
+_ESCAPED = r'[\x00-\x1F"#%\'*/:=?\\\x7F{\[\]^]'
+PARTITION_PREFIX = "report_name="
+MAX_NAME_BYTES = 255  # file-name limit of common file systems
+SHORT_PREFIX_CHARS = 48
+
+
+def report_folder(report_name):
+    """The folder value for a report: the name itself when its escaped form
+    fits in a file name, else its first characters, '~' and a hash of the
+    whole name (distinct names keep distinct folders)."""
+    name = F.col(report_name) if isinstance(report_name, str) else report_name
+    escaped_bytes = F.octet_length(F.regexp_replace(name, _ESCAPED, "xxx"))
+    short = F.concat(F.substring(name, 1, SHORT_PREFIX_CHARS), F.lit("~"), F.substring(F.sha2(name, 256), 1, 16))
+    return F.when(escaped_bytes + len(PARTITION_PREFIX) <= MAX_NAME_BYTES, name).otherwise(short)
+
+
 def export_per_supplier(
     extract: DataFrame,
     names: DataFrame,
@@ -100,24 +117,23 @@ def export_per_supplier(
     and the manifest (supplier, report name, rows written, cost sum) as a
     Parquet table at ``manifest_path``; returns the manifest as written.
     The joined rows are cached for the two writes and released after."""
-    rows = join_small(extract, names.select("supplier_id", "report_name"), "supplier_id").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    named = names.select("supplier_id", "report_name", report_folder("report_name").alias("folder"))
+    rows = join_small(extract, named, "supplier_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed = rows
-        keys = [F.col("report_name")]
+        keys = [F.col("folder")]
         if files_per_report > 1:
             keyed = rows.withColumn("_salt", F.pmod(F.xxhash64(*EXTRACT_COLUMNS), F.lit(files_per_report)))
             keys.append(F.col("_salt"))
         (
             keyed.repartition(*keys)
-            .select(*EXTRACT_COLUMNS, "report_name")
+            .select(*EXTRACT_COLUMNS, F.col("folder").alias("report_name"))
             .write.mode("overwrite")
             .options(**CSV_WRITE_OPTIONS)
             .partitionBy("report_name")
             .csv(path)
         )
-        manifest = rows.groupBy("supplier_id", "report_name").agg(
+        manifest = rows.groupBy("supplier_id", "report_name", "folder").agg(
             F.count(F.lit(1)).alias("n_rows"), F.sum("cost_with_vat").alias("cost_with_vat")
         )
         manifest.write.mode("overwrite").parquet(manifest_path)
@@ -126,10 +142,16 @@ def export_per_supplier(
     return extract.sparkSession.read.parquet(manifest_path)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported rows with their report name (from the folder name)."""
+def read_export(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+    """The exported rows with their report name: the folder name, mapped
+    back through the manifest for shortened folders."""
     schema = StructType(list(EXTRACT_SCHEMA.fields) + [StructField("report_name", StringType())])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    if manifest is None:
+        return rows
+    folders = manifest.select("folder", F.col("report_name").alias("_name")).distinct()
+    mapped = join_small(rows.withColumnRenamed("report_name", "folder"), folders, "folder", "left")
+    return mapped.withColumn("report_name", F.coalesce("_name", "folder")).drop("_name", "folder")
 
 
 def reconcile_export(source: DataFrame, exported: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from aislekit.operators.labels import Taxonomy
 from aislekit.plans.labelling import LABEL_REVIEW_COLUMNS, label_from_replies
@@ -19,9 +19,18 @@ from aislekit.sources.reviews import review_lines_clean
 from aislekit.streaming.delivery import read_feed, run_available
 from aislekit.streaming.upsert import write_changes
 
-LABEL_OUTPUT_SCHEMA = StructType.fromDDL(
-    "review_id bigint, text string, status string, category string, subcategory string, "
-    "tags array<string>, attempts int, error string, batch_id bigint"
+LABEL_OUTPUT_SCHEMA = StructType(
+    [
+        StructField("review_id", LongType()),
+        StructField("text", StringType()),
+        StructField("status", StringType()),
+        StructField("category", StringType()),
+        StructField("subcategory", StringType()),
+        StructField("tags", ArrayType(StringType())),
+        StructField("attempts", IntegerType()),
+        StructField("error", StringType()),
+        StructField("batch_id", LongType()),
+    ]
 )
 
 

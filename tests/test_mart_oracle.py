@@ -1,11 +1,16 @@
-"""Mart operators against independently written DuckDB SQL at sf0.01."""
+"""Queries against independently written DuckDB SQL over the sf0.01 tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from aislekit.operators import checks, eligibility, events, funnel, mart, orders, registry
+from aislekit.operators import labels as LBL
+from aislekit.operators import rates as RT
 from aislekit.operators import suppliers as S
+from aislekit.plans import labelling as LP
+from aislekit.plans import rates as RP
+from aislekit.sources import reviews as RV
 from aislekit.plans import delivery
 from aislekit.plans import suppliers as SP
 from aislekit.sources.tables import MartInputs
@@ -107,3 +112,21 @@ def test_marts(spark, sf001, job, sql):
 )
 def test_supplier_queries(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+# --- Labelling and rate-model queries -------------------------------------------
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (LP.taxonomy_job, LBL.TAXONOMY_SQL),
+        (LP.top_labels_job, LBL.TOP_LABELS_SQL),
+        (LP.tag_vocabulary_job, LBL.TAG_VOCABULARY_SQL),
+        (LP.few_shot_examples_job, LBL.FEW_SHOT_EXAMPLES_SQL),
+        (LP.review_lines_clean_job, RV.REVIEW_LINES_CLEAN_SQL),
+        (RP.token_counts_job, RT.TOKEN_COUNTS_SQL),
+    ],
+)
+def test_label_and_token_queries(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

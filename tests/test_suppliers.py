@@ -29,6 +29,7 @@ def sales_rows():
         dict(base, supplier_id=9, supplier_code="Z", supplier_name=None),
         dict(base, supplier_id=10, supplier_code="K", supplier_name="  spaced, name  ", city=None),
         dict(base, supplier_id=10, supplier_code="K", supplier_name="  spaced, name  ", month_id="202402"),
+        dict(base, supplier_id=11, supplier_code="L", supplier_name="Очень длинное/имя " * 12),
     ]
     return rows
 
@@ -51,6 +52,7 @@ def test_report_names(spark, sales):
         8: ("Same - X - 8", True),
         9: ("supplier 9", False),
         10: ("  spaced, name   - K", False),
+        11: ("Очень длинное/имя " * 12 + " - L", False),
     }
 
 
@@ -58,13 +60,14 @@ def test_export_and_reconcile(spark, sales, articles, scratch):
     extract = S.supplier_extract(sales, articles)
     names = S.report_names(extract)
     manifest = SF.export_per_supplier(extract, names, f"{scratch}/export", f"{scratch}/manifest")
-    assert {r["supplier_id"]: r["n_rows"] for r in manifest.collect()} == {1: 2, 7: 1, 8: 1, 9: 1, 10: 1}
-    back = SF.read_export(spark, f"{scratch}/export")
+    assert {r["supplier_id"]: r["n_rows"] for r in manifest.collect()} == {1: 2, 7: 1, 8: 1, 9: 1, 10: 1, 11: 1}
+    back = SF.read_export(spark, f"{scratch}/export", manifest)
     want = Counter(tuple(r) for r in extract.join(names.select("supplier_id", "report_name"), "supplier_id").select(*S.EXTRACT_COLUMNS, "report_name").collect())
     assert Counter(tuple(r) for r in back.collect()) == want
     # one file per report folder
-    files = back.select("report_name", "_metadata.file_path").distinct().groupBy("report_name").count().collect()
-    assert all(r["count"] == 1 for r in files) and len(files) == 5
+    raw = SF.read_export(spark, f"{scratch}/export")
+    files = raw.select("report_name", "_metadata.file_path").distinct().groupBy("report_name").count().collect()
+    assert all(r["count"] == 1 for r in files) and len(files) == 6
 
     source = extract.join(names.select("supplier_id", "report_name"), "supplier_id")
     status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, back).collect()}
@@ -73,7 +76,7 @@ def test_export_and_reconcile(spark, sales, articles, scratch):
     # An export of two suppliers only: the others are missing.
     part = extract.where("supplier_id IN (7, 8)")
     SF.export_per_supplier(part, names, f"{scratch}/part", f"{scratch}/part_manifest")
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/part")).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/part", manifest)).collect()}
     assert status["Same - X - 7"] == "ok" and status["supplier 9"] == "missing"
 
     # Source narrowed to one supplier: the other folders are unexpected.
@@ -83,7 +86,7 @@ def test_export_and_reconcile(spark, sales, articles, scratch):
     # A folder edited after the export (an extra file appended): mismatch.
     extra = extract.where("supplier_id = 9").select(*S.EXTRACT_COLUMNS)
     extra.write.mode("append").options(**SF.CSV_WRITE_OPTIONS).csv(f"{scratch}/export/report_name=supplier 9")
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/export")).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/export", manifest)).collect()}
     assert status["supplier 9"] == "mismatch" and status["Same - X - 8"] == "ok"
 
 
