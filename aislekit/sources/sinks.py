@@ -1,5 +1,10 @@
 """Writers for day-partitioned tables.
 
+Partitioned writes go through an adaptive ``rebalance`` on the partition
+column, so each day becomes a few files of the advisory partition size
+instead of one small file per task and day, and a large day is split over
+several tasks rather than landing on one.
+
 ``replace_partitions`` gives a rerun-safe load of a set of days: every
 requested day ends up holding exactly the rows of this run, days outside
 the set stay untouched, and a requested day that comes out empty is
@@ -38,6 +43,9 @@ def replace_partitions(
     """
     days = sorted(set(days))
     df = df.where(F.col(part_col).isin(*days)) if days else df.limit(0)
+    # Adaptive rebalance: rows of a day are clustered into a few files of the
+    # advisory size, and a day too large for one task is split.
+    df = df.hint("rebalance", part_col)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     seen = Observation(f"days_written_{part_col}")
@@ -60,6 +68,8 @@ def replace_partitions(
 
 def overwrite_table(df: DataFrame, path: str, part_col: str | None = None, fmt: str = "parquet") -> None:
     """Replace a whole table (static overwrite)."""
+    if part_col:
+        df = df.hint("rebalance", part_col)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if part_col:
         writer = writer.partitionBy(part_col)

@@ -125,8 +125,12 @@ def export_per_supplier(
         if files_per_report > 1:
             keyed = rows.withColumn("_salt", F.pmod(F.xxhash64(*EXTRACT_COLUMNS), F.lit(files_per_report)))
             keys.append(F.col("_salt"))
+        # An explicit partition count keeps adaptive execution from merging
+        # the export into a few tasks that would then write every report
+        # folder one after another.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (
-            keyed.repartition(*keys)
+            keyed.repartition(parts, *keys)
             .select(*EXTRACT_COLUMNS, F.col("folder").alias("report_name"))
             .write.mode("overwrite")
             .options(**CSV_WRITE_OPTIONS)
