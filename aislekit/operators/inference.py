@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from aislekit.functions.replies import reply_is_usable
+from aislekit.session import ship_package
 
 
 class ModelClient(Protocol):
@@ -51,6 +52,7 @@ def infer_with_retry(
 ) -> DataFrame:
     """Add ``reply``, ``attempts`` and ``error`` (null on success) per row."""
     keep = list(keep)
+    ship_package(df.sparkSession)
     inputs = df.select(*keep, prompt_col, *pass_columns)
     out_fields = [inputs.schema[c] for c in keep]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)

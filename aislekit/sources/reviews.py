@@ -49,17 +49,24 @@ def json_documents(spark: SparkSession, path: str, file_name_col: str | None = N
 
 def review_json_items(docs: DataFrame) -> DataFrame:
     """Reviews of JSON documents: a list yields one review per item (a
-    string, the text key of an object, any other value as JSON text); a
-    document that is not a list is one review, its whole text."""
+    string; an object's text key, or the object itself as JSON text when the
+    key is missing; any other value as JSON text); a document that is not a
+    list is one review, its whole text."""
     v = strict_json("doc")
     items = F.try_variant_get(v, "$", "array<variant>")
     as_list = docs.where(items.isNotNull()).select(
         "file_name", F.posexplode(items).alias("pos", "item")
     )
     item = F.col("item")
+    field = F.try_variant_get(item, key_path(TEXT_KEY), "variant")
+    in_object = (
+        F.when(field.isNull(), F.to_json(item))
+        .when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+        .otherwise(F.to_json(field))
+    )
     text = (
         F.when(F.schema_of_variant(item) == "STRING", F.variant_get(item, "$", "string"))
-        .when(F.schema_of_variant(item).startswith("OBJECT"), F.try_variant_get(item, key_path(TEXT_KEY), "string"))
+        .when(F.schema_of_variant(item).startswith("OBJECT"), in_object)
         .otherwise(F.to_json(item))
     )
     listed = as_list.select("file_name", F.col("pos").cast("bigint").alias("pos"), ustrip(text).alias("text"))

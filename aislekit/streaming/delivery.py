@@ -31,6 +31,7 @@ from aislekit.functions.rules import utc_date
 from aislekit.operators.eligibility import order_rules
 from aislekit.operators.orders import ORDER_KEYS, ORDER_ROLLUP_COLUMNS, order_aggregates, with_economics
 from aislekit.operators.registry import REGISTRY_COLUMNS, REGISTRY_KEYS
+from aislekit.session import ship_package
 from aislekit.streaming.upsert import current_rows, write_changes
 
 DEFAULT_LATENESS = "10 days"
@@ -144,6 +145,7 @@ def _first_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def first_orders_stream(orders: DataFrame) -> DataFrame:
+    ship_package(orders.sparkSession)
     rows = order_rules(orders).select(*REGISTRY_KEYS, "event_date", "order_id")
     return rows.groupBy(*REGISTRY_KEYS).applyInPandasWithState(
         _first_orders, _REGISTRY_OUT, _REGISTRY_STATE, "update", GroupStateTimeout.NoTimeout

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislekit.operators import checks, eligibility, events, funnel, mart, orders, registry
 from aislekit.operators import labels as LBL
@@ -130,3 +131,20 @@ def test_supplier_queries(spark, sf001, job, sql):
 )
 def test_label_and_token_queries(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_approximate_users_within_five_percent(inputs, sf001):
+    exact = {
+        (r["event_date"], r["service_name"]): r["n"]
+        for r in eligibility.eligible_events(inputs.events).groupBy("event_date", "service_name").agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    est = {(r["event_date"], r["service_name"]): r["users_est"] for r in funnel.approx_daily_users(inputs.events).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    exact = {
+        (r["event_date"], r["event_name"]): r["n"]
+        for r in eligibility.eligible_events(inputs.events).groupBy("event_date", "event_name").agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    est = {(r["event_date"], r["event_name"]): r["users_est"] for r in funnel.approx_funnel_reach(inputs.events).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
