@@ -119,8 +119,12 @@ def funnel_daily_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and mapped service."""
+def approx_daily_users(events: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per day and mapped service.
+
+    A relative standard deviation of 0.5% keeps small groups within a few
+    percent too; the sketch is about 48 KB per group, and there are only
+    days times services groups."""
     return (
         mapped_events(events)
         .groupBy("event_date", "service_name")
@@ -128,7 +132,7 @@ def approx_daily_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_funnel_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_funnel_reach(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per day and allow-listed event."""
     return (
         mapped_events(events)
