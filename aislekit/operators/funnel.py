@@ -119,25 +119,33 @@ def funnel_daily_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_users(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and mapped service.
+# log2 of the HLL sketch size: relative standard error about 1.04 / 2**(14/2),
+# i.e. 0.8%, in 8 KB per group; small groups stay in the sketch's exact list
+# mode.
+SKETCH_LG_K = 14
 
-    A relative standard deviation of 0.5% keeps small groups within a few
-    percent too; the sketch is about 48 KB per group, and there are only
-    days times services groups."""
+
+def distinct_estimate(c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """Distinct-count estimate from an Apache DataSketches HLL sketch (the
+    sketches are mergeable, so daily ones can be rolled up later)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("double")
+
+
+def approx_daily_users(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per day and mapped service."""
     return (
         mapped_events(events)
         .groupBy("event_date", "service_name")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+        .agg(distinct_estimate("user_id", lg_k).alias("users_est"))
     )
 
 
-def approx_funnel_reach(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per day and allow-listed event."""
+def approx_funnel_reach(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per day and allow-listed event."""
     return (
         mapped_events(events)
         .groupBy("event_date", "event_name")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
+        .agg(distinct_estimate("user_id", lg_k).alias("users_est"))
     )
 
 
