@@ -214,11 +214,11 @@ def eligible_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _sql_list(values) -> str:
+def sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
-def _sql_case(expr: str, mapping: dict[str, str], default: str) -> str:
+def sql_case(expr: str, mapping: dict[str, str], default: str) -> str:
     arms = " ".join(f"WHEN {expr} = '{k}' THEN '{v}'" for k, v in mapping.items())
     return f"CASE {arms} ELSE '{default}' END"
 
@@ -250,10 +250,10 @@ WHERE is_cancelled = 0 AND order_source IN ('Own wl2', 'Аптеки Собст
 ELIGIBLE_EVENTS_SQL = f"""
 SELECT DISTINCT ON (event_id)
   event_id, event_date, event_ts, user_id, event_name, os_name,
-  {_sql_case('lower(service_name)', EVENT_SERVICES, UNATTRIBUTED)} AS service_name,
-  {_sql_case('lower(delivery_type)', EVENT_DELIVERY_TYPES, UNATTRIBUTED)} AS delivery_type
+  {sql_case('lower(service_name)', EVENT_SERVICES, UNATTRIBUTED)} AS service_name,
+  {sql_case('lower(delivery_type)', EVENT_DELIVERY_TYPES, UNATTRIBUTED)} AS delivery_type
 FROM app_events
-WHERE event_name IN ({_sql_list(FUNNEL_EVENT_NAMES)})
+WHERE event_name IN ({sql_list(FUNNEL_EVENT_NAMES)})
   AND user_id IS NOT NULL AND user_id NOT IN ('', 'unknown')
   AND service_name IS NOT NULL AND lower(service_name) <> 'market'
 """

@@ -25,8 +25,8 @@ from aislekit.operators.eligibility import (
     FUNNEL_EVENT_NAMES,
     FUNNEL_STEPS,
     PURCHASE_EVENT,
-    _sql_case,
-    _sql_list,
+    sql_case,
+    sql_list,
     EVENT_DELIVERY_TYPES,
     EVENT_SERVICES,
     UNATTRIBUTED,
@@ -152,16 +152,16 @@ def approx_funnel_reach(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame
 # --- Reference SQL (DuckDB) ---------------------------------------------------
 
 MAPPED_EVENTS_SQL = f"""
-SELECT *, {_sql_case('lower(service_name)', EVENT_SERVICES, UNATTRIBUTED)} AS mapped_service,
-       {_sql_case('lower(delivery_type)', EVENT_DELIVERY_TYPES, UNATTRIBUTED)} AS mapped_delivery
+SELECT *, {sql_case('lower(service_name)', EVENT_SERVICES, UNATTRIBUTED)} AS mapped_service,
+       {sql_case('lower(delivery_type)', EVENT_DELIVERY_TYPES, UNATTRIBUTED)} AS mapped_delivery
 FROM app_events
-WHERE event_name IN ({_sql_list(FUNNEL_EVENT_NAMES)})
+WHERE event_name IN ({sql_list(FUNNEL_EVENT_NAMES)})
   AND user_id IS NOT NULL AND user_id NOT IN ('', 'unknown')
   AND service_name IS NOT NULL AND lower(service_name) <> 'market'
 """
 
-_FLAGS_SQL = ",\n  ".join(
-    f"max(CASE WHEN event_name IN ({_sql_list(names)}) THEN 1 ELSE 0 END)::INTEGER AS {flag}"
+FLAGS_SQL_COLUMNS = ",\n  ".join(
+    f"max(CASE WHEN event_name IN ({sql_list(names)}) THEN 1 ELSE 0 END)::INTEGER AS {flag}"
     for flag, names in FUNNEL_STEPS.items()
 )
 
@@ -169,7 +169,7 @@ _FLAGS_SQL = ",\n  ".join(
 FUNNEL_FLAGS_SQL = f"""
 WITH e AS ({MAPPED_EVENTS_SQL})
 SELECT event_date, user_id, os_name, mapped_service AS service_name, mapped_delivery AS delivery_type,
-  {_FLAGS_SQL}
+  {FLAGS_SQL_COLUMNS}
 FROM e GROUP BY ALL
 """
 
@@ -177,7 +177,7 @@ FROM e GROUP BY ALL
 NUMERIC_SERVICE_GUARD_SQL = f"""
 WITH e AS ({MAPPED_EVENTS_SQL})
 SELECT event_date, user_id, os_name, mapped_service AS service_name, mapped_delivery AS delivery_type,
-  {_FLAGS_SQL}
+  {FLAGS_SQL_COLUMNS}
 FROM e WHERE NOT regexp_full_match(service_name, '[+-]?[0-9]+') GROUP BY ALL
 """
 

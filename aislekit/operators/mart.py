@@ -244,7 +244,7 @@ MART_SORT = ("event_date", "service_name", "delivery_type", "user_id")
 def _mart_sql(opts: MartOptions) -> str:
     """DuckDB SQL for a mart variant over the whole event span."""
     from aislekit.operators.eligibility import ELIGIBLE_ORDERS_SQL
-    from aislekit.operators.funnel import ACTIVITY_SQL_COLUMNS, MAPPED_EVENTS_SQL, _FLAGS_SQL
+    from aislekit.operators.funnel import ACTIVITY_SQL_COLUMNS, MAPPED_EVENTS_SQL, FLAGS_SQL_COLUMNS
 
     stores = (
         "SELECT store_id FROM stores WHERE subformat LIKE '%Даркстор%' "
@@ -300,7 +300,7 @@ m AS (
 ev_rows AS (SELECT * FROM ({MAPPED_EVENTS_SQL}) r, span WHERE r.event_date BETWEEN span.lo AND span.hi {store_e}),
 e AS (
   SELECT event_date, user_id, os_name, mapped_service AS service_name, mapped_delivery AS delivery_type{ekey},
-  {_FLAGS_SQL},
+  {FLAGS_SQL_COLUMNS},
   {ACTIVITY_SQL_COLUMNS}
   FROM ev_rows GROUP BY ALL
 ),
