@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislekit.operators import eligibility, events, funnel, mart, orders, registry
+from aislekit.operators import eligibility, events, funnel, mart, orders, registry, reports
 from aislekit.sources.tables import MartInputs, event_day_span, read_table
 
 
@@ -76,3 +76,7 @@ def approx_daily_users_job(spark, base) -> DataFrame:
 
 def approx_funnel_reach_job(spark, base) -> DataFrame:
     return funnel.approx_funnel_reach(_events(spark, base))
+
+
+def buyer_mix_daily_job(spark, base) -> DataFrame:
+    return reports.buyer_mix_daily(_orders(spark, base), read_table(spark, base, "order_economics"))

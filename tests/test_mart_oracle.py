@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from aislekit.operators import checks, eligibility, events, funnel, mart, orders, registry
+from aislekit.operators import checks, eligibility, events, funnel, mart, orders, registry, reports
 from aislekit.operators import labels as LBL
 from aislekit.operators import rates as RT
 from aislekit.operators import suppliers as S
@@ -81,6 +81,10 @@ def test_event_rollup(inputs, sf001):
     assert_same(events.event_rollup(inputs.events, today), sf001, events.EVENT_ROLLUP_SQL)
 
 
+def test_buyer_mix_daily(inputs, sf001):
+    assert_same(reports.buyer_mix_daily(inputs.orders, inputs.economics), sf001, reports.BUYER_MIX_DAILY_SQL)
+
+
 def test_mart_input_checks(inputs, sf001):
     df = checks.mart_input_checks(inputs.events, inputs.orders, inputs.economics, inputs.first_seen)
     assert_same(df, sf001, checks.MART_INPUT_CHECKS_SQL)
