@@ -362,3 +362,25 @@ FUNNEL_AND_SPEND_SQL = (
     + _mart_sql(MartOptions(apply_blocked=False)).split("\nreg_o AS")[0].rstrip().rstrip(",")
     + "\nSELECT * FROM j)"
 )
+
+
+def _lookback_sql(lookback: int = 6) -> str:
+    """The daily mart as the scheduled run for the last event day leaves it:
+    only events and orders loaded before the next day, the last ``lookback``
+    days, and the registry from those orders."""
+    header = f"""WITH bounds AS (SELECT max(event_date) AS ds FROM main.app_events),
+app_events AS (
+  SELECT a.* FROM main.app_events a, bounds WHERE a.load_ts < timezone('UTC', CAST(bounds.ds + 1 AS TIMESTAMP))
+),
+delivery_orders AS (
+  SELECT o.* FROM main.delivery_orders o, bounds WHERE o.load_ts < timezone('UTC', CAST(bounds.ds + 1 AS TIMESTAMP))
+),
+span AS (SELECT ds - {lookback - 1} AS lo, ds AS hi FROM bounds),"""
+    daily = DAILY_MART_SQL
+    original = "WITH span AS (SELECT min(event_date) AS lo, max(event_date) AS hi FROM app_events),"
+    assert original in daily
+    return daily.replace(original, header)
+
+
+# Reference SQL (DuckDB) for the scheduled refresh of the last event day.
+LOOKBACK_REFRESH_SQL = _lookback_sql()

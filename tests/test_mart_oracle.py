@@ -96,6 +96,7 @@ def test_mart_input_checks(inputs, sf001):
         (delivery.daily_mart_job, mart.DAILY_MART_SQL),
         (delivery.daily_mart_user_launch_job, mart.DAILY_MART_USER_LAUNCH_SQL),
         (delivery.store_mart_job, mart.STORE_MART_SQL),
+        (delivery.lookback_refresh_job, mart.LOOKBACK_REFRESH_SQL),
     ],
 )
 def test_marts(spark, sf001, job, sql):
