@@ -243,3 +243,15 @@ def test_mart_plan_prunes_and_stays_in_the_jvm(spark, sf0001):
     assert "PushedFilters: [IsNotNull(event_date), GreaterThanOrEqual(event_date" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema" in plan and "conversation" not in plan
+
+
+def test_money_by_store_option(spark):
+    ev = spark.createDataFrame([event(1, D1, "app_launch", "u", os="ios", store_id="S1"), event(2, D1, "app_launch", "u", os="ios", store_id="S3")], EVENTS)
+    orders = spark.createDataFrame([order("o1", D1, "u", store_id="S1")], ORDERS)
+    econ = spark.createDataFrame([], ECON)
+    stores = spark.createDataFrame([("S1", "Даркстор", D1, None), ("S3", "Даркстор", D1, None)], "store_id string, subformat string, open_dt date, close_dt date")
+    registry = spark.createDataFrame([], "user_id string, service_name string, delivery_type string, first_order_dt date, first_order_id_arr array<string>")
+    seen = spark.createDataFrame([], "user_id string, first_date date")
+    opts = mart.MartOptions(launch_scope="user_day", store_level=True, money_by_store=True, apply_blocked=False, with_cm2=False)
+    rows = {r["store_id"]: r for r in mart.mart_rows(orders, econ, ev, registry, seen, None, opts, stores).collect()}
+    assert rows["S1"]["money_paid"] == Decimal("10.000") and rows["S3"]["money_paid"] == 0
