@@ -24,14 +24,17 @@ def prompt_context(
     max_rows: int = 10_000,
 ) -> str:
     """Categories with counts and examples, frequent subcategories and tags."""
-    rows = tax.select("kind", "label", "n", "rank").orderBy("kind", "rank").limit(max_rows).collect()
-    ex_rows = (
-        examples.where(F.col("pos") <= examples_per_category)
-        .select("category", "pos", "example")
-        .orderBy("category", "pos")
-        .limit(max_rows)
-        .collect()
+    wanted = (
+        (F.col("kind") == "category")
+        | ((F.col("kind") == "subcategory") & (F.col("rank") <= k_subcategory))
+        | ((F.col("kind") == "tag") & (F.col("rank") <= k_tag))
     )
+    rows = tax.where(wanted).select("kind", "label", "n", "rank").limit(max_rows + 1).collect()
+    ex_rows = examples.where(F.col("pos") <= examples_per_category).select("category", "pos", "example").limit(max_rows + 1).collect()
+    if len(rows) > max_rows or len(ex_rows) > max_rows:
+        raise ValueError(f"prompt context over {max_rows} entries; too many categories to list")
+    rows = sorted(rows, key=lambda r: (r["kind"], r["rank"]))
+    ex_rows = sorted(ex_rows, key=lambda r: (r["category"], r["pos"]))
     by_kind: dict[str, list] = {"category": [], "subcategory": [], "tag": []}
     for r in rows:
         by_kind[r["kind"]].append(r)

@@ -98,3 +98,22 @@ def test_sales_csv_round_trip(spark, sales, scratch):
     SF.write_sales_csv(both, f"{scratch}/csv")
     back = SF.read_sales_csv(spark, f"{scratch}/csv")
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in both.collect())
+
+
+def test_wide_pivot_matches_long(spark, data_root):
+    from aislekit.sources.tables import read_table
+
+    base = f"{data_root}/sf0.01"
+    extract = S.supplier_extract(read_table(spark, base, "supplier_sales"), read_table(spark, base, "articles"))
+    long = {
+        (r["supplier_id"], r["group_l1"], r["is_promo"], r["week_id"]): r["cost_with_vat"]
+        for r in S.supplier_pivot(extract).collect()
+    }
+    wide = S.supplier_pivot_wide(extract)
+    weeks = [c for c in wide.columns if c not in ("supplier_id", "group_l1", "is_promo")]
+    got = {}
+    for r in wide.collect():
+        for w in weeks:
+            if r[w] is not None:
+                got[(r["supplier_id"], r["group_l1"], r["is_promo"], w)] = r[w]
+    assert got == long
