@@ -134,3 +134,12 @@ def test_retry_rule_agrees_with_parser(spark, data_root):
     parsed = {(r["review_id"], r["attempt"]): r["ok"] for r in L.reply_parse(replies).collect()}
     for r in replies.collect():
         assert reply_is_usable(r["reply"]) == parsed[(r["review_id"], r["attempt"])]
+
+
+def test_read_review_lines(spark, scratch):
+    from aislekit.sources.reviews import read_review_lines
+
+    with open(f"{scratch}/drop_1.txt", "w", encoding="utf-8") as fh:
+        fh.write("Первый отзыв\n\n   \nВторой\t\r\nпоследний без перевода строки")
+    got = sorted(r["text"] for r in read_review_lines(spark, f"{scratch}/drop_1.txt").collect())
+    assert got == sorted(["Первый отзыв", "Второй", "последний без перевода строки"])
