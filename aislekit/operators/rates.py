@@ -260,19 +260,26 @@ def fold_column(k: int, key: str = "sample_id"):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(k)).cast("int")
 
 
-def cross_validate_forest(spark: SparkSession, samples: DataFrame, k: int = 5, **kw) -> DataFrame:
-    """R² on each held-out fold of a forest fitted on the other folds."""
+def cross_validate_forest(spark: SparkSession, samples: DataFrame, k: int = 5, parallelism: int | None = None, **kw) -> DataFrame:
+    """R² on each held-out fold of a forest fitted on the other folds.
+
+    Folds are fitted concurrently from driver threads (Spark schedules their
+    jobs side by side), as ``CrossValidator`` does with ``parallelism``."""
+    from concurrent.futures import ThreadPoolExecutor
+
     encoded, _ = encoded_samples(samples)
     data = encoded.withColumn("fold", fold_column(k)).select("fold", "features", LABEL).cache()
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="r2")
-    rows = []
+
+    def one(fold: int):
+        train = data.where(F.col("fold") != fold)
+        test = data.where(F.col("fold") == fold)
+        model = forest(**kw).fit(train)
+        return (fold + 1, train.count(), test.count(), float(evaluator.evaluate(model.transform(test))))
+
     try:
-        for fold in range(k):
-            train = data.where(F.col("fold") != fold)
-            test = data.where(F.col("fold") == fold)
-            model = forest(**kw).fit(train)
-            r2 = evaluator.evaluate(model.transform(test))
-            rows.append((fold + 1, train.count(), test.count(), float(r2)))
+        with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
+            rows = list(pool.map(one, range(k)))
     finally:
         data.unpersist()
     schema = StructType(
