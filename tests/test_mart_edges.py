@@ -38,6 +38,7 @@ def ts(day: dt.date, hour: int = 10) -> dt.datetime:
 
 
 def event(eid, day, name, user, service="express", delivery="delivery", os="iOS", **kw):
+    # Users, devices, stores and orders in these tests are made up.
     row = dict(
         event_id=eid, event_ts=ts(day, 10 + eid % 10), event_date=day, load_ts=ts(day, 23), event_name=name,
         user_id=user, os_name=os, service_name=service, delivery_type=delivery, city="Town", store_id="S1",

@@ -16,6 +16,7 @@ D = Decimal
 
 
 def sales_rows():
+    # Supplier names, codes and amounts are made up for the test.
     base = dict(
         calc_dt=dt.date(2024, 3, 5), year_id=2024, month_id="202403", week_id="2024-W10", branch="b", city="c",
         format="f", group_l0="g0", group_l1="g1", group_l2="g2", vendor="v", art_name="a", art_code="A1",
