@@ -14,13 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000  # rows of a side that may be broadcast
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when proven small (checked once, reusable
+    in several joins), else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

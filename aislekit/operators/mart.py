@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.rules import empty_string_array
 from aislekit.operators.eligibility import FLAG_COLUMNS, LAUNCH_EVENT, mapped_orders
 from aislekit.operators.funnel import event_groups
-from aislekit.operators.joins import join_small
+from aislekit.operators.joins import join_small, small_side
 from aislekit.operators.orders import MONEY_COLUMNS, order_groups
 from aislekit.operators.registry import REGISTRY_KEYS
 
@@ -59,8 +59,13 @@ def open_dark_stores(stores: DataFrame) -> DataFrame:
     ).select("store_id", "subformat", "open_dt")
 
 
+def dark_store_ids(stores: DataFrame) -> DataFrame:
+    """Ids of open dark stores, broadcast-marked when proven small."""
+    return small_side(open_dark_stores(stores).select("store_id"))
+
+
 def _at_stores(df: DataFrame, store_ids: DataFrame) -> DataFrame:
-    return join_small(df, store_ids, "store_id", "left_semi")
+    return df.join(store_ids, "store_id", "left_semi")
 
 
 def combined_groups(
@@ -69,11 +74,12 @@ def combined_groups(
     events: DataFrame,
     opts: MartOptions = DAILY,
     stores: DataFrame | None = None,
+    store_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Money groups full-outer-joined to event groups, every column filled."""
     mapped = mapped_orders(orders)
     if opts.store_level:
-        store_ids = open_dark_stores(stores).select("store_id")
+        store_ids = store_ids if store_ids is not None else dark_store_ids(stores)
         mapped = _at_stores(mapped, store_ids)
         events = _at_stores(events, store_ids)
     money_keys = ("store_id",) if (opts.store_level and opts.money_by_store) else ()
@@ -178,11 +184,12 @@ def mart_columns(opts: MartOptions) -> tuple[str, ...]:
     )
 
 
-def user_day_launches(events: DataFrame, stores: DataFrame | None = None) -> DataFrame:
-    """(day, user) pairs with an app launch from any service."""
+def user_day_launches(events: DataFrame, store_ids: DataFrame | None = None) -> DataFrame:
+    """(day, user) pairs with an app launch from any service (at the given
+    stores only, when store ids are given)."""
     launches = events.where(F.col("event_name") == LAUNCH_EVENT)
-    if stores is not None:
-        launches = _at_stores(launches, open_dark_stores(stores).select("store_id"))
+    if store_ids is not None:
+        launches = _at_stores(launches, store_ids)
     return launches.select("event_date", "user_id").distinct().withColumn("_launch", F.lit(1))
 
 
@@ -197,9 +204,10 @@ def mart_rows(
     stores: DataFrame | None = None,
 ) -> DataFrame:
     """All mart rows for the days present in the (already day-filtered) inputs."""
-    rows = combined_groups(orders, economics, events, opts, stores)
+    store_ids = dark_store_ids(stores) if opts.store_level else None
+    rows = combined_groups(orders, economics, events, opts, stores, store_ids)
     if opts.launch_scope == "user_day":
-        launches = user_day_launches(events, stores if opts.store_level else None)
+        launches = user_day_launches(events, store_ids)
         rows = rows.join(launches, ["event_date", "user_id"], "left").withColumn(
             "app_launch_flg",
             F.when(F.col("has_events") & F.col("_launch").isNotNull(), 1).otherwise(0),
