@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from aislekit.operators.joins import small_side
 from aislekit.operators.labels import Taxonomy
 from aislekit.plans.labelling import LABEL_REVIEW_COLUMNS, label_from_replies
 from aislekit.sources.reviews import review_lines_clean
@@ -47,7 +48,12 @@ def run_label_stream(
     lines = read_feed(spark, inbox, schema, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = label_from_replies(review_lines_clean(batch), replies, taxonomy).select(*LABEL_REVIEW_COLUMNS)
+        reviews = review_lines_clean(batch)
+        # A micro-batch holds a few files: narrow the replies to its reviews
+        # with a broadcast semi join before the labelling join.
+        ids = small_side(reviews.select("review_id").distinct())
+        own = replies.join(ids, "review_id", "left_semi")
+        result = label_from_replies(reviews, own, taxonomy).select(*LABEL_REVIEW_COLUMNS)
         result.persist()
         try:
             write_changes(result.where(F.col("status") == "labelled"), batch_id, f"{out}/labelled")
