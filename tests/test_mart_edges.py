@@ -8,6 +8,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislekit.operators import eligibility, funnel, mart
 from aislekit.plans import delivery as D
@@ -256,3 +257,31 @@ def test_money_by_store_option(spark):
     opts = mart.MartOptions(launch_scope="user_day", store_level=True, money_by_store=True, apply_blocked=False, with_cm2=False)
     rows = {r["store_id"]: r for r in mart.mart_rows(orders, econ, ev, registry, seen, None, opts, stores).collect()}
     assert rows["S1"]["money_paid"] == Decimal("10.000") and rows["S3"]["money_paid"] == 0
+
+
+def test_lookback_restarts_after_a_failed_step(spark, scratch):
+    days = [dt.date(2024, 3, d) for d in range(1, 8)]
+    ev = [event(i, d, "app_launch", f"e{i % 3}", store_id="S1") for i, d in enumerate(days)]
+    orders = [order(f"o{i}", d, f"e{i % 3}") for i, d in enumerate(days)]
+    base = write_tables(spark, f"{scratch}/t", ev, orders, [])
+    inputs = MartInputs.from_folder(spark, base)
+    ds, today = days[-1], days[-1] + dt.timedelta(days=1)
+
+    clean = D.MartTables(f"{scratch}/clean")
+    D.lookback_refresh(spark, inputs, clean, ds, today)
+
+    broken = D.MartTables(f"{scratch}/broken")
+    # A made-up failure: the stores input raises when the store mart reads it,
+    # after the registry and the daily mart have been written.
+    failing = inputs.stores.withColumn("subformat", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception):
+        D.lookback_refresh(spark, MartInputs(**{**inputs.__dict__, "stores": failing}), broken, ds, today)
+    assert D.read_mart(spark, broken.daily_mart).count() > 0
+    D.lookback_refresh(spark, inputs, broken, ds, today)
+
+    def snapshot(tables, path, opts):
+        return sorted(map(tuple, D.read_mart(spark, path, opts).collect()))
+
+    assert snapshot(broken, broken.daily_mart, mart.DAILY) == snapshot(clean, clean.daily_mart, mart.DAILY)
+    assert snapshot(broken, broken.store_mart, mart.STORE) == snapshot(clean, clean.store_mart, mart.STORE)
+    assert sorted(map(tuple, D.read_registry(spark, broken).collect())) == sorted(map(tuple, D.read_registry(spark, clean).collect()))
