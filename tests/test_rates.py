@@ -92,3 +92,16 @@ def test_forest_cv_planted_signal(spark):
     assert len(cv) == 5 and sum(r["n_test"] for r in cv) == 300
     assert all(r["n_train"] + r["n_test"] == 300 for r in cv)
     assert min(r["r2"] for r in cv) > 0.5
+
+
+def test_samples_csv_with_index_column(spark, scratch):
+    from aislekit.sources.samples import read_samples_csv
+
+    path = f"{scratch}/samples.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(",sample_id,glyph_ids,ability_id,character_id,class_id,win_rate\n")
+        fh.write('0,1,"1,1,2",3,4,5,0.25\n1,2,,3,4,5,1.0\n2,3," 3,",3,4,5,0.0\n')
+    rows = [tuple(r) for r in read_samples_csv(spark, path).orderBy("sample_id").collect()]
+    assert rows == [(1, "1,1,2", 3, 4, 5, 0.25), (2, None, 3, 4, 5, 1.0), (3, " 3,", 3, 4, 5, 0.0)]
+    counts = {(r["sample_id"], r["feature"]): r["n"] for r in R.token_counts(read_samples_csv(spark, path)).collect()}
+    assert counts == {(1, "g1"): 2, (1, "g2"): 1, (3, "g 3"): 1, (3, "g"): 1}
