@@ -1,0 +1,2 @@
+"""End-to-end jobs over a folder of tables, one function per query, each
+taking (spark, base) and optional parameters."""

@@ -1,0 +1,2 @@
+"""Readers and writers: raw tables, day-partitioned sinks, review files,
+supplier CSV exports and rate samples."""
