@@ -63,3 +63,8 @@ def export_reconciliation_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None
     out = out or new_run_dir(spark, "supplier_reconciliation")
     export_split_job(spark, base, month, suppliers, out)
     return reconcile(spark, base, out, month, suppliers)
+
+
+def pivot_wide_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, value="cost_with_vat") -> DataFrame:
+    """The summary sheet in wide form: one column per week of the month."""
+    return S.supplier_pivot_wide(extract_job(spark, base, month, suppliers), value)
