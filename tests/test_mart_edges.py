@@ -285,3 +285,19 @@ def test_lookback_restarts_after_a_failed_step(spark, scratch):
     assert snapshot(broken, broken.daily_mart, mart.DAILY) == snapshot(clean, clean.daily_mart, mart.DAILY)
     assert snapshot(broken, broken.store_mart, mart.STORE) == snapshot(clean, clean.store_mart, mart.STORE)
     assert sorted(map(tuple, D.read_registry(spark, broken).collect())) == sorted(map(tuple, D.read_registry(spark, clean).collect()))
+
+
+def test_top_n_plans_limit_before_the_shuffle(spark, sf0001):
+    from aislekit.operators import labels, suppliers
+    from aislekit.sources.tables import read_table
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shots = labels.few_shot_examples(read_table(spark, sf0001, "labelled_reviews"))
+        plan = shots._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan
+        profile = suppliers.supplier_row_profile(suppliers.month_rows(read_table(spark, sf0001, "supplier_sales")))
+        plan = suppliers.smallest_suppliers(profile)._jdf.queryExecution().executedPlan().toString()
+        assert "TakeOrderedAndProject" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
