@@ -66,9 +66,17 @@ def supplier_extract(
 
 def report_names(extract: DataFrame) -> DataFrame:
     """One report name per supplier: '<name> - <code>' from its smallest
-    named (name, code) pair, 'supplier <id>' when a part is missing, and the
-    id appended when several suppliers share a name."""
-    pair = F.min(F.when(F.col("supplier_name").isNotNull(), F.struct("supplier_name", "supplier_code")))
+    named (name, code) pair (a real code before a missing one), 'supplier
+    <id>' when a part is missing, and the id appended when several suppliers
+    share a name."""
+    # Smallest (name, code) among named rows; for equal names a real code
+    # sorts before a missing one.
+    pair = F.min(
+        F.when(
+            F.col("supplier_name").isNotNull(),
+            F.struct("supplier_name", F.col("supplier_code").isNull().alias("no_code"), "supplier_code"),
+        )
+    )
     firsts = extract.groupBy("supplier_id").agg(pair.alias("p")).select(
         "supplier_id", F.col("p.supplier_name").alias("supplier_name"), F.col("p.supplier_code").alias("supplier_code")
     )
@@ -138,7 +146,7 @@ WHERE s.month_id = '{DEFAULT_MONTH}'
 SUPPLIER_REPORT_NAMES_SQL = f"""
 WITH x AS ({SUPPLIER_EXTRACT_SQL}),
 p AS (
-  SELECT supplier_id, min({{'n': supplier_name, 'c': supplier_code}}) FILTER (WHERE supplier_name IS NOT NULL) AS p
+  SELECT supplier_id, min({{'n': supplier_name, 'nc': supplier_code IS NULL, 'c': supplier_code}}) FILTER (WHERE supplier_name IS NOT NULL) AS p
   FROM x GROUP BY supplier_id
 ),
 b AS (
