@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.replies import CATEGORY_KEY, SUBCATEGORY_KEY, TAGS_KEY
-from aislekit.operators.labels import Taxonomy
 
 
 def prompt_context(
@@ -65,7 +64,3 @@ def label_prompts(reviews: DataFrame, context: str, text_col: str = "text") -> D
         "review_id", F.concat(F.lit(head), F.col(text_col), F.lit("\nJSON:")).alias("prompt")
     )
 
-
-def taxonomy_summary(tax: Taxonomy) -> str:
-    """A compact one-line summary of the known labels (for logs)."""
-    return f"{len(tax.categories)} categories, {len(tax.subcategories)} subcategories, {len(tax.tags)} tags"

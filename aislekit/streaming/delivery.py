@@ -18,7 +18,6 @@ restarted query resumes without losing or repeating input.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -163,7 +162,3 @@ def run_first_orders(spark: SparkSession, feed: str, schema: StructType, out: st
 
 def read_first_orders(spark: SparkSession, out: str) -> DataFrame:
     return current_rows(spark, out, REGISTRY_KEYS, REGISTRY_COLUMNS)
-
-
-def last_day(df: DataFrame, col: str) -> dt.date:
-    return df.agg(F.max(col)).first()[0]
