@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.rules import (
@@ -206,3 +206,54 @@ SELECT event_date, service_name, delivery_type, count(DISTINCT user_id) AS n_use
   {", ".join(f"count(DISTINCT user_id) FILTER (WHERE {flag} = 1) AS users_{flag}" for flag in FLAG_COLUMNS)}
 FROM f GROUP BY ALL
 """
+
+
+# The main path through the funnel, in order, for step-to-step conversion.
+FUNNEL_PATH = (
+    "app_launch_flg",
+    "catalog_main_flg",
+    "catalog_listing_flg",
+    "product_screen_flg",
+    "cart_visit_flg",
+    "checkout_visit_flg",
+    "pay_button_pushed_flg",
+    "purchase_flg",
+)
+
+
+def funnel_conversion_daily(events: DataFrame) -> DataFrame:
+    """Users reaching each step of the main path per day, service and
+    delivery type, with the share of the previous step's users (flags are
+    independent, so a share can exceed 1)."""
+    summary = funnel_daily_summary(events)
+    steps = F.array(
+        *[F.struct(F.lit(i + 1).alias("step_no"), F.lit(f).alias("step"), F.col(f"users_{f}").alias("users")) for i, f in enumerate(FUNNEL_PATH)]
+    )
+    long = summary.select("event_date", "service_name", "delivery_type", F.explode(steps).alias("s")).select(
+        "event_date", "service_name", "delivery_type", "s.*"
+    )
+    w = Window.partitionBy("event_date", "service_name", "delivery_type").orderBy("step_no")
+    prev = F.lag("users").over(w)
+    return long.select(
+        "event_date",
+        "service_name",
+        "delivery_type",
+        F.col("step_no").cast("int").alias("step_no"),
+        "step",
+        "users",
+        prev.alias("prev_users"),
+        F.when(prev > 0, F.col("users") / prev).alias("conversion"),
+    )
+
+
+# Reference SQL (DuckDB) for step-to-step conversion on the main path.
+FUNNEL_CONVERSION_DAILY_SQL = f"""
+WITH s AS ({FUNNEL_DAILY_SUMMARY_SQL}),
+l AS (
+  {" UNION ALL ".join(f"SELECT event_date, service_name, delivery_type, {i + 1} AS step_no, '{f}' AS step, users_{f} AS users FROM s" for i, f in enumerate(FUNNEL_PATH))}
+)
+SELECT event_date, service_name, delivery_type, step_no, step, users,
+  lag(users) OVER w AS prev_users,
+  CASE WHEN lag(users) OVER w > 0 THEN users / lag(users) OVER w END AS conversion
+FROM l WINDOW w AS (PARTITION BY event_date, service_name, delivery_type ORDER BY step_no)
+"""

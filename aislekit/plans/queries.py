@@ -80,3 +80,7 @@ def approx_funnel_reach_job(spark, base) -> DataFrame:
 
 def buyer_mix_daily_job(spark, base) -> DataFrame:
     return reports.buyer_mix_daily(_orders(spark, base), read_table(spark, base, "order_economics"))
+
+
+def funnel_conversion_daily_job(spark, base) -> DataFrame:
+    return funnel.funnel_conversion_daily(_events(spark, base))

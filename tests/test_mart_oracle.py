@@ -48,6 +48,10 @@ def test_funnel_daily_summary(inputs, sf001):
     assert_same(funnel.funnel_daily_summary(inputs.events), sf001, funnel.FUNNEL_DAILY_SUMMARY_SQL)
 
 
+def test_funnel_conversion_daily(inputs, sf001):
+    assert_same(funnel.funnel_conversion_daily(inputs.events), sf001, funnel.FUNNEL_CONVERSION_DAILY_SQL)
+
+
 def test_order_rollup(inputs, sf001):
     assert_same(orders.order_rollup(inputs.orders, inputs.economics), sf001, orders.ORDER_ROLLUP_SQL)
 
