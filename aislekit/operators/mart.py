@@ -15,6 +15,10 @@ Variants (``MartOptions``):
   event groups are split by store; money is not, so it repeats per store
   group unless ``money_by_store`` is set.
 * ``apply_blocked``: remove blocked users; ``with_cm2``: keep ``cm2_amt``.
+* ``reduce_lookups``: for short day ranges, narrow the registry and
+  first-seen tables to the run's active users before joining them, with a
+  broadcast semi join when that user set is proven small (the plain joins
+  otherwise), so the whole lookup tables are not shuffled on every run.
 """
 
 from __future__ import annotations
@@ -25,9 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislekit.functions.rules import empty_string_array
-from aislekit.operators.eligibility import FLAG_COLUMNS, LAUNCH_EVENT, mapped_orders
+from aislekit.operators.eligibility import FLAG_COLUMNS, LAUNCH_EVENT, mapped_events, mapped_orders, order_rules
 from aislekit.operators.funnel import event_groups
-from aislekit.operators.joins import join_small, small_side
+from aislekit.operators.joins import fits_broadcast, join_small, small_side
 from aislekit.operators.orders import MONEY_COLUMNS, order_groups
 from aislekit.operators.registry import REGISTRY_KEYS
 
@@ -43,6 +47,7 @@ class MartOptions:
     apply_blocked: bool = True
     with_cm2: bool = True
     drop_numeric_services: bool = False
+    reduce_lookups: bool = False
 
 
 DAILY = MartOptions()
@@ -193,6 +198,13 @@ def user_day_launches(events: DataFrame, store_ids: DataFrame | None = None) ->
     return launches.select("event_date", "user_id").distinct().withColumn("_launch", F.lit(1))
 
 
+def active_users(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Distinct users with an eligible order or event in the inputs."""
+    return (
+        order_rules(orders).select("user_id").unionByName(mapped_events(events).select("user_id")).distinct()
+    )
+
+
 def mart_rows(
     orders: DataFrame,
     economics: DataFrame,
@@ -223,6 +235,13 @@ def mart_rows(
         )
         rows = join_small(rows, blocked, "user_id", "left_anti")
 
+    if opts.reduce_lookups:
+        users = active_users(orders, events)
+        if fits_broadcast(users):
+            users = F.broadcast(users)
+            registry = registry.join(users, "user_id", "left_semi")
+            first_seen = first_seen.join(users, "user_id", "left_semi")
+
     reg = registry.select(
         *REGISTRY_KEYS,
         F.col("first_order_dt").alias("_reg_dt"),

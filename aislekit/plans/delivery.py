@@ -13,7 +13,7 @@ restarted after a failed step and converges to the same tables:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,8 +196,8 @@ def lookback_refresh(
     days = refresh_days(ds, today, lookback)
     lo, hi = days[0], days[-1]
     refresh_registry(spark, visible, tables, lo, hi)
-    daily = build_mart(spark, visible, tables, lo, hi, M.DAILY)
-    build_mart(spark, visible, tables, lo, hi, M.STORE)
+    daily = build_mart(spark, visible, tables, lo, hi, replace(M.DAILY, reduce_lookups=True), tables.daily_mart)
+    build_mart(spark, visible, tables, lo, hi, replace(M.STORE, reduce_lookups=True), tables.store_mart)
     return daily
 
 
