@@ -9,6 +9,8 @@ item is one value in the document.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,21 @@ def template_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\ue001-\ue003]+"), lambda w: w != "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used:
+    as the only element of an array it becomes a lambda's variable."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _with_windows(rows: DataFrame) -> DataFrame:
     """One row per window of ``WINDOW`` template words: its hash and place.
     Each doubling joins the hashes of two neighbouring windows."""
-    rows = rows.withColumn("hashes", F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))).drop("text")
+    hashes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))
     for k in range(WINDOW_DOUBLINGS):
-        rows = rows.withColumn("hashes", F.zip_with("hashes", F.slice("hashes", 1 + 2**k, F.size("hashes")), lambda a, b: F.xxhash64(a, b)))
-    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
-    return rows.withColumn("hashes", whole).select(*[c for c in rows.columns if c != "hashes"], F.posexplode("hashes").alias("place", "window"))
+        beside = lambda h, step=2**k: F.zip_with(h, F.slice(h, 1 + step, F.size(h)), lambda a, b: F.xxhash64(a, b))
+        hashes = _once(hashes, beside)
+    whole = _once(hashes, lambda h: F.slice(h, 1, F.greatest(F.size(h) - (WINDOW - 1), F.lit(0))))
+    return rows.select(*[c for c in rows.columns if c != "text"], F.posexplode(whole).alias("place", "window"))
 
 
 def _values_at(text: str, words: str, places: Column) -> Column:
