@@ -45,8 +45,7 @@ def _with_windows(rows: DataFrame) -> DataFrame:
     Each doubling joins the hashes of two neighbouring windows."""
     hashes = F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w))
     for k in range(WINDOW_DOUBLINGS):
-        beside = lambda h, step=2**k: F.zip_with(h, F.slice(h, 1 + step, F.size(h)), lambda a, b: F.xxhash64(a, b))
-        hashes = _once(hashes, beside)
+        hashes = _once(hashes, lambda h: F.zip_with(h, F.slice(h, 1 + 2**k, F.size(h)), lambda a, b: F.xxhash64(a, b)))
     whole = _once(hashes, lambda h: F.slice(h, 1, F.greatest(F.size(h) - (WINDOW - 1), F.lit(0))))
     return rows.select(*[c for c in rows.columns if c != "text"], F.posexplode(whole).alias("place", "window"))
 
