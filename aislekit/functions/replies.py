@@ -40,9 +40,11 @@ def strict_json(text: str | Column) -> Column:
 
     ``try_parse_json`` stops after the first complete value and ignores
     what follows, so ``{..}\n{..}`` would pass; parsing ``[text]`` and
-    taking its only element rejects such trailing content."""
-    wrapped = F.concat(F.lit("["), col_of(text), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0]", "variant")
+    taking its only element rejects such trailing content. Values separated by
+    commas make further elements and are rejected as well."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit("]")))
+    item = lambda at: F.try_variant_get(parsed, f"$[{at}]", "variant")
+    return F.when(item(1).isNull(), item(0))
 
 
 def key_path(key: str) -> str:

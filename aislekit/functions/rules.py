@@ -47,7 +47,7 @@ def lookup(c: Column, mapping: dict[str, str], default: Any) -> Column:
 
 def is_integer_literal(c: str | Column) -> Column:
     """True when the whole string is an optional sign then ASCII digits."""
-    return col_of(c).rlike(r"^[+-]?[0-9]+$")
+    return col_of(c).rlike(r"^[+-]?[0-9]+\z")
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -48,6 +48,19 @@ def first_orders_history(orders: DataFrame, cutoff: dt.date | None = None) -> Da
     return first_orders(mapped).select(*REGISTRY_COLUMNS)
 
 
+def registry_as_of(registry: DataFrame, hi: dt.date) -> DataFrame:
+    """The registry as it stood after day ``hi``, one row per key.
+
+    A late order can register a key on an earlier day than the one it already
+    has a row for; the earliest row counts until the later day is rerun."""
+    return (
+        registry.where(F.col("first_order_dt") <= F.lit(hi))
+        .groupBy(*REGISTRY_KEYS)
+        .agg(F.min_by("first_order_id_arr", "first_order_dt").alias("first_order_id_arr"), F.min("first_order_dt").alias("first_order_dt"))
+        .select(*REGISTRY_COLUMNS)
+    )
+
+
 def history_keys(registry: DataFrame, lo: dt.date) -> DataFrame:
     """Keys registered before ``lo`` (partition-pruned read of the registry)."""
     return registry.where(F.col("first_order_dt") < F.lit(lo)).select(*REGISTRY_KEYS)

@@ -36,6 +36,7 @@ from aislekit.operators.registry import (
     REGISTRY_SCHEMA,
     first_orders_history,
     history_keys,
+    registry_as_of,
     registry_increment,
 )
 from aislekit.session import new_run_dir
@@ -123,7 +124,7 @@ def refresh_registry(
     known = history_keys(read_registry(spark, tables), lo)
     fresh = registry_increment(inputs.orders, known, lo, hi)
     replace_partitions(fresh, tables.registry, "first_order_dt", day_range(lo, hi))
-    return read_registry(spark, tables)
+    return registry_as_of(read_registry(spark, tables), hi)
 
 
 # --- Marts ------------------------------------------------------------------
@@ -146,7 +147,7 @@ def build_mart(
         day_inputs.orders,
         day_inputs.economics,
         day_inputs.events,
-        read_registry(spark, tables),
+        registry_as_of(read_registry(spark, tables), hi),
         inputs.first_seen,
         inputs.blocked_users,
         opts,

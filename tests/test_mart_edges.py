@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from aislekit.functions.rules import is_integer_literal
 from aislekit.operators import eligibility, funnel, mart
 from aislekit.plans import delivery as D
 from aislekit.sources.tables import MartInputs
@@ -301,3 +302,28 @@ def test_top_n_plans_limit_before_the_shuffle(spark, sf0001):
         assert "TakeOrderedAndProject" in plan
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_backfill_of_an_earlier_day_keeps_one_registry_row_per_key(spark, scratch):
+    """A buyer registered on day 3 turns out to have ordered on day 1 as well."""
+    late, seen = order("o1", D1, "u1"), order("o3", D3, "u1")
+    money = [econ("o1", D1), econ("o3", D3)]
+    before, after = f"{scratch}/before", f"{scratch}/after"
+    write_tables(spark, before, [event(1, D3, "app_launch", "u1")], [seen], money)
+    write_tables(spark, after, [event(1, D3, "app_launch", "u1")], [seen, late], money)
+    tables = D.MartTables(f"{scratch}/out")
+    D.range_backfill(spark, MartInputs.from_folder(spark, before), tables, D3, D3)
+    inputs = MartInputs.from_folder(spark, after)
+
+    day1 = D.range_backfill(spark, inputs, tables, D1, D1).collect()
+    assert [(r.order_arr, r.first_order_dt) for r in day1] == [(["o1"], D1)]
+    day3 = D.build_mart(spark, inputs, tables, D3, D3).where("size(order_arr) > 0").collect()
+    assert [(r.order_arr, r.first_order_dt) for r in day3] == [(["o3"], D1)]
+    for day in (D1, D3):
+        registry = [(r.user_id, r.first_order_dt, r.first_order_id_arr) for r in D.refresh_registry(spark, inputs, tables, day, day).collect()]
+        assert registry == [("u1", D1, ["o1"])]
+
+
+def test_integer_literals_hold_no_line_break(spark):
+    texts = spark.createDataFrame([("12",), ("12\n",), ("-3",), ("x",)], "s string")
+    assert [r[0] for r in texts.select(is_integer_literal("s")).collect()] == [True, False, True, False]

@@ -8,6 +8,7 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from aislekit.functions.replies import json_object
 from aislekit.functions.replies import reply_is_usable
 from aislekit.operators import labels as L
 
@@ -48,3 +49,8 @@ def test_parser_and_retry_rule_agree(spark, replies):
         assert got[i]["ok"] == reply_is_usable(text) == (want is not None), text
         if want is not None:
             assert (got[i]["category"], got[i]["subcategory"], list(got[i]["tags"])) == (want[0], want[1], want[2]), text
+
+
+def test_two_values_in_one_reply_are_no_object(spark):
+    replies = spark.createDataFrame([('{"a": 1}, {"a": 2}',), ('{"a": 1}\n{"a": 2}',), ('{"a": 1}',)], "reply string")
+    assert [r[0] for r in replies.select(json_object("reply", "outer").isNotNull()).collect()] == [False, False, True]
