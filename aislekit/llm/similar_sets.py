@@ -127,6 +127,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     signed = written(set_signatures(docs, width, percent, frequent), "similar-signatures")
     equal = signed.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("set_id"))
     sets = signed.where("n > 0").join(equal, "same").where("doc_id = set_id").dropDuplicates(["doc_id"])
+    sets = written(sets.select("doc_id", "n", "sketch", "first"), "similar-sets")
 
     entries = sets.select("doc_id", "n", F.posexplode("first").alias("pos", "shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("in_sets")).where("in_sets > 1").select("shingle")
@@ -140,13 +141,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     tried = written(pair(to_heads), "similar-heads")
     links = written(linked_pairs(tried, docs, sets, width, percent), "similar-links")
 
-    classes = connected_components(links).withColumnRenamed("id", "doc_id")
+    classes = written(connected_components(links), "similar-classes").withColumnRenamed("id", "doc_id")
     classed = lists.join(classes, "doc_id", "left").withColumn("class", F.coalesce("component", "doc_id"))
     mixed = classed.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("shingle")
     classed = written(classed.join(mixed, "shingle").select("shingle", "doc_id", "n", "pos", "class"), "similar-mixed")
     across = classed.alias("a").join(classed.alias("b"), "shingle").where("a.class < b.class")
     more = linked_pairs(pair(across).join(tried, ["a", "b"], "left_anti"), docs, sets, width, percent)
 
-    found = connected_components(links.union(more)).withColumnRenamed("id", "set_id")
+    found = connected_components(classes.toDF("a", "b").union(more)).withColumnRenamed("id", "set_id")
     known = equal.join(found, "set_id", "left").select("same", F.coalesce("component", "set_id").alias("component_id"))
     return signed.join(known, "same", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
