@@ -5,8 +5,9 @@ a threshold. The join is exact: hashing, ordering and skipping only decide
 which pairs are compared, never which pairs link.
 
 1. Documents with equal sets are one set from here on.
-2. Every set is sorted with the corpus's frequent shingles last. Two similar
-   sets must share a shingle in their first few, so only those are indexed.
+2. Every set is sorted with the corpus's frequent shingles last, the most
+   frequent at the end. Two similar sets must share a shingle in their first
+   few, so only those are indexed.
 3. An index list is blocked by set size; size and position bounds skip
    partners that cannot reach the threshold, and a parity sketch skips most
    of the rest.
@@ -31,7 +32,7 @@ from aislekit.llm.words import shingles, word_blocks
 from aislekit.operators.joins import join_small
 from aislekit.session import ship_package
 
-SKETCH_BITS = 1024
+SKETCH_BITS = 1024  # at least; a larger set has a bit per shingle or more
 
 
 def _text_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
@@ -40,39 +41,59 @@ def _text_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
             yield shingles(block.hashes[lo:hi], width)
 
 
-def frequent_shingles(docs: DataFrame, width: int, share: float, most: int) -> np.ndarray:
-    """Shingles found in about ``share`` of the documents or more. Counted
-    over all documents batch by batch: what is that frequent overall is as
-    frequent in some batch. The list only orders shingles, so its bound of
-    ``most`` entries changes no result."""
+def frequent_shingles(docs: DataFrame, width: int, share: float, most: int) -> pd.Series:
+    """Counts of the shingles found in about ``share`` of the documents or
+    more, by shingle. Counted over all documents batch by batch: what is that
+    frequent overall is as frequent in some batch. The counts only order
+    shingles, so their bound of ``most`` entries changes no result."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(_text_sets(batch["text"], width))
             values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.array([], np.uint64), np.array([], np.int64))
-            often = counts >= max(4, share * len(batch))
+            often = counts >= max(3, share * len(batch))
             yield pd.DataFrame({"shingle": values[often].view(np.int64), "n": counts[often]})
 
     counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    rows = counts.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    return pd.Series(rows["n"].to_numpy(), rows["shingle"].to_numpy().view(np.uint64)).sort_index()
 
 
-def set_signatures(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
+def _rarest_first(shingle_set: np.ndarray, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    if len(values) == 0:
+        return shingle_set
+    at = np.minimum(np.searchsorted(values, shingle_set), len(values) - 1)
+    return shingle_set[np.argsort(np.where(values[at] == shingle_set, counts[at], 0), kind="stable")]
+
+
+def _parity_sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """Whether each of 2^k buckets holds an odd number of the shingles. Two
+    sets differ in at least as many shingles as their sketches do in bits."""
+    bits = max(SKETCH_BITS, 1 << len(shingle_set).bit_length())
+    odd = np.bincount((shingle_set % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _halved(sketch: Column, other: Column) -> Column:
+    """``sketch`` over half as many buckets where ``other`` has fewer."""
+    half = (F.size(sketch) / 2).cast("int")
+    folded = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), folded).otherwise(sketch)
+
+
+def set_signatures(docs: DataFrame, width: int, percent: int, frequent: pd.Series) -> DataFrame:
     """Per document: size and identity of its set, parity sketch, and the
     first shingles in the common order."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = docs.sparkSession.sparkContext.broadcast((frequent.index.to_numpy(np.uint64), frequent.to_numpy(np.int64)))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for s in _text_sets(batch["text"], width):
                 n = len(s)
-                last = np.isin(s, known.value, assume_unique=True)
-                first = np.concatenate([s[~last], s[last]])[: n - -(-percent * n // 100) + 1] if n else s
-                odd = np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                first = _rarest_first(s, *known.value)[: n - -(-percent * n // 100) + 1] if n else s
                 same = f"{int(s.sum()):016x}{int(np.bitwise_xor.reduce(s * (s | np.uint64(1)))):016x}" if n else ""
-                rows.append((n, same, np.packbits(odd.astype(np.uint8)).view(np.int64), first.view(np.int64)))
+                rows.append((n, same, _parity_sketch(s), first.view(np.int64)))
             out = pd.DataFrame(rows, columns=["n", "same", "sketch", "first"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
@@ -92,8 +113,11 @@ def _may_link(percent: int) -> Column:
 def linked_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose whole sets reach the threshold."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
-    differ = F.aggregate(F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    sketches = _halved(F.col("s_a"), F.col("s_b")), _halved(F.col("s_b"), F.col("s_a"))
+    differ = F.aggregate(F.zip_with(*sketches, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    near = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    # Sketches still of unequal length give null, which rules nothing out.
+    close = pairs.join(side("a"), "a").join(side("b"), "b").where(F.coalesce(near, F.lit(True)))
     close = written(close.select("a", "b"), "similar-candidates")
     involved = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
     texts = join_small(docs.select("doc_id", "text"), involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -111,7 +135,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int,
     return close.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, f"a {kind}, b {kind}")
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, frequent_share: float = 0.001, frequent_most: int = 100_000) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, frequent_share: float = 0.0003, frequent_most: int = 500_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``n_shingles`` is the size of the document's set of ``width``-word

@@ -58,3 +58,13 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     got = sorted(similar_documents(spark.createDataFrame(rows, schema)).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 2, 1), (1, 2, 1), (None, 0, None), (None, 2, 1)]
+
+
+def test_long_texts_with_sketches_of_different_sizes(spark):
+    rng = random.Random(8)
+    words = [f"v{rng.randrange(10**6)}" for _ in range(1100)]
+    other = [f"v{rng.randrange(10**6)}" for _ in range(1000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:990])), (3, " ".join(words[:930])), (4, " ".join(other + words[:60])), (5, " ".join(words[:500] + other[:500]))]
+    got = {r[0]: (r[1], r[2]) for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()}
+    assert got == brute_force(rows, 4, 85)
+    assert got[2][1] == 1 and got[4][1] == 4
