@@ -120,7 +120,9 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int,
     close = pairs.join(side("a"), "a").join(side("b"), "b").where(F.coalesce(near, F.lit(True)))
     close = written(close.select("a", "b"), "similar-candidates")
     involved = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    texts = join_small(docs.select("doc_id", "text"), involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Written, so that adaptive execution can split the joins below where many
+    # pairs share one document.
+    texts = written(join_small(docs.select("doc_id", "text"), involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "similar-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
