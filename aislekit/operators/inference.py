@@ -50,7 +50,8 @@ def infer_with_retry(
     accept: Callable[[Optional[str]], bool] = reply_is_usable,
     retry_delay_s: float = 1.0,
 ) -> DataFrame:
-    """Add ``reply``, ``attempts`` and ``error`` (null on success) per row."""
+    """Add ``reply``, ``attempts`` and ``error`` (null on success) per row.
+    Without a usable reply, the last one that had text stays, with its error."""
     keep = list(keep)
     ship_package(df.sparkSession)
     inputs = df.select(*keep, prompt_col, *pass_columns)
@@ -80,9 +81,10 @@ def infer_with_retry(
                     got, error = [None] * len(todo), f"call_failed: {type(exc).__name__}"
                 for i, reply in zip(todo, got):
                     attempts[i] = attempt
-                    replies[i] = reply
-                    failures[i] = error
                     done[i] = bool(accept(reply))
+                    if done[i] or (reply or "").strip() or not (replies[i] or "").strip():
+                        replies[i] = reply
+                        failures[i] = error
             out = batch[keep].copy()
             out["reply"] = replies
             out["attempts"] = pd.array(attempts, dtype="int32")

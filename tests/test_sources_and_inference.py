@@ -129,6 +129,19 @@ def test_inference_retry(spark):
     assert row["attempts"] == 3 and row["error"].startswith("call_failed")
 
 
+class FadingModel:
+    """Made-up replies for the test: one damaged reply, then nothing."""
+
+    def complete(self, batch, attempt):
+        return ["{" if attempt == 1 else None] * len(batch)
+
+
+def test_empty_attempt_keeps_earlier_reply(spark):
+    df = spark.createDataFrame([(1, "p1")], "review_id long, prompt string")
+    row = infer_with_retry(df, FadingModel, retry_delay_s=0).first()
+    assert (row["reply"], row["attempts"], row["error"]) == ("{", 3, "unparsable")
+
+
 def test_retry_rule_agrees_with_parser(spark, data_root):
     replies = spark.read.parquet(f"{data_root}/sf0.01/model_replies.parquet")
     parsed = {(r["review_id"], r["attempt"]): r["ok"] for r in L.reply_parse(replies).collect()}
