@@ -2,7 +2,7 @@
 each review.
 
 The context is the same for every review and is built once from the
-(size-checked) taxonomy and examples; each prompt is then a ``concat`` of
+taxonomy and examples; each prompt is then a ``concat`` of
 literals and the review text, evaluated in the JVM.
 """
 
@@ -20,7 +20,6 @@ def prompt_context(
     k_subcategory: int = 15,
     k_tag: int = 30,
     examples_per_category: int = 2,
-    max_rows: int = 10_000,
 ) -> str:
     """Categories with counts and examples, frequent subcategories and tags."""
     wanted = (
@@ -28,10 +27,8 @@ def prompt_context(
         | ((F.col("kind") == "subcategory") & (F.col("rank") <= k_subcategory))
         | ((F.col("kind") == "tag") & (F.col("rank") <= k_tag))
     )
-    rows = tax.where(wanted).select("kind", "label", "n", "rank").limit(max_rows + 1).collect()
-    ex_rows = examples.where(F.col("pos") <= examples_per_category).select("category", "pos", "example").limit(max_rows + 1).collect()
-    if len(rows) > max_rows or len(ex_rows) > max_rows:
-        raise ValueError(f"prompt context over {max_rows} entries; too many categories to list")
+    rows = tax.where(wanted).select("kind", "label", "n", "rank").collect()
+    ex_rows = examples.where(F.col("pos") <= examples_per_category).select("category", "pos", "example").collect()
     rows = sorted(rows, key=lambda r: (r["kind"], r["rank"]))
     ex_rows = sorted(ex_rows, key=lambda r: (r["category"], r["pos"]))
     by_kind: dict[str, list] = {"category": [], "subcategory": [], "tag": []}

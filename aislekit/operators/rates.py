@@ -4,17 +4,18 @@ intercept, its summary, and a regression forest with k-fold validation.
 Features are counts of the comma-separated tokens of ``glyph_ids`` (split at
 every comma, untrimmed: ' 3' and '3' are different tokens). Counting happens
 per row with array functions, so encoding needs no shuffle. The vocabulary
-is the distinct token set, brought to the driver behind a size check; MLlib
-fits the models from the distributed feature vectors.
+is the distinct token set, brought to the driver; MLlib fits the models from
+the distributed feature vectors.
 
 The logit is a binomial GLM (fractional labels in [0, 1] are allowed), fitted
-by IRLS. Before fitting, two checks make sure the maximiser exists and is
-unique, and name the features at fault otherwise:
+by IRLS. Three checks make sure the maximiser exists and is unique, and name
+the features at fault otherwise:
 
 * collinearity: a feature whose column is a linear combination of earlier
   ones (from the Gram matrix X'X, a distributed tree aggregate);
 * separation: a feature seen only in rows with rate 0 (or only with rate 1),
-  which pushes its coefficient to -inf (or +inf).
+  which pushes its coefficient to -inf (or +inf);
+* joint separation: features that do so only together, found after the fit.
 """
 
 from __future__ import annotations
@@ -56,13 +57,9 @@ def token_counts(samples: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary(samples: DataFrame, max_features: int = MAX_FEATURES) -> list[str]:
-    """Sorted distinct tokens (size-checked before it reaches the driver)."""
-    distinct = samples.select(F.explode(tokens()).alias("t")).distinct()
-    rows = distinct.limit(max_features + 1).collect()
-    if len(rows) > max_features:
-        raise ValueError(f"more than {max_features} distinct tokens; the logit cannot take them all")
-    return sorted(r["t"] for r in rows)
+def vocabulary(samples: DataFrame) -> list[str]:
+    """Sorted distinct tokens."""
+    return sorted(r["t"] for r in samples.select(F.explode(tokens()).alias("t")).distinct().collect())
 
 
 def encoder(vocab: list[str]) -> CountVectorizerModel:
@@ -82,37 +79,48 @@ def feature_names(vocab: list[str]) -> list[str]:
 
 def gram_matrix(encoded: DataFrame) -> np.ndarray:
     vectors = MLUtils.convertVectorColumnsFromML(encoded.select("features"), "features")
-    mat = RowMatrix(vectors.rdd.map(lambda r: r[0]))
-    return mat.computeGramianMatrix().toArray()
+    return RowMatrix(vectors).computeGramianMatrix().toArray()
 
 
 def dependent_features(gram: np.ndarray, names: list[str], rel_tol: float = 1e-9) -> list[str]:
-    """Features whose column adds nothing to the span of the earlier ones
-    (Cholesky-style sweep over X'X in vocabulary order)."""
-    kept: list[int] = []
-    bad: list[str] = []
-    for j in range(len(names)):
-        g = gram[j, j]
-        if kept:
-            s = np.array(kept)
-            coef, *_ = np.linalg.lstsq(gram[np.ix_(s, s)], gram[s, j], rcond=None)
-            resid = g - gram[j, s] @ coef
+    """Features whose column adds nothing to the span of the earlier ones: a
+    Cholesky factorisation of X'X in vocabulary order that skips them."""
+    rest = gram.astype(float)
+    bad = []
+    for j, name in enumerate(names):
+        if rest[j, j] <= rel_tol * max(gram[j, j], 1.0):
+            bad.append(name)
         else:
-            resid = g
-        if g <= 0 or resid <= rel_tol * max(g, 1.0):
-            bad.append(names[j])
-        else:
-            kept.append(j)
+            rest = rest - np.outer(rest[:, j], rest[j]) / rest[j, j]
     return bad
 
 
-def separated_features(samples: DataFrame) -> list[str]:
+def separated_features(data: DataFrame) -> list[str]:
     """Features present only in rows with rate 0, or only in rows with rate 1."""
-    pairs = token_counts(samples.where(F.col("glyph_ids").isNotNull())).join(
-        samples.select("sample_id", LABEL), "sample_id"
-    )
-    per = pairs.groupBy("feature").agg(F.max(LABEL).alias("hi"), F.min(LABEL).alias("lo"))
-    return sorted(r["feature"] for r in per.where((F.col("hi") <= 0) | (F.col("lo") >= 1)).collect())
+    per = data.select(F.explode("tokens").alias("t"), LABEL).groupBy("t").agg(F.max(LABEL).alias("hi"), F.min(LABEL).alias("lo"))
+    return sorted(FEATURE_PREFIX + r["t"] for r in per.where((F.col("hi") <= 0) | (F.col("lo") >= 1)).collect())
+
+
+def jointly_separated(fit: LogitFit, rel_tol: float = 1e-9, certain: float = 20.0) -> list[str]:
+    """Features that only together tell rates of 0 from rates of 1.
+
+    Coefficients can run to infinity only along directions that no row with a
+    rate between 0 and 1 sees. Without such a direction the fit is finite. With
+    one, it ran away if it calls some rate of 0 or 1 all but certain."""
+    between = fit.encoded.where((F.col(LABEL) > 0) & (F.col(LABEL) < 1))
+    size = len(fit.names)
+    gram = np.zeros((size, size)) if between.isEmpty() else gram_matrix(between)
+    values, vectors = np.linalg.eigh(gram)
+    unseen = vectors[:, values <= rel_tol * max(values.max(), 1.0)]
+    if unseen.shape[1] == 0:
+        return []
+    p = F.col("prediction")
+    edge = fit.glm.transform(fit.encoded.where((F.col(LABEL) <= 0) | (F.col(LABEL) >= 1)))
+    surest = edge.agg(F.min(F.least(p, 1 - p))).first()[0]
+    if surest is None or surest > math.exp(-certain):
+        return []
+    runaway = np.abs(unseen @ (unseen.T @ np.array(fit.coefficients)))
+    return [name for name, part in zip(fit.names, runaway) if part > 1e-3 * runaway.max()]
 
 
 class NotIdentifiable(ValueError):
@@ -141,6 +149,8 @@ def fit_logit(samples: DataFrame, max_iter: int = 100, tol: float = 1e-12, check
     """Maximum-likelihood logit of the rate on token counts, no intercept."""
     data = with_tokens(samples)
     vocab = vocabulary(data)
+    if len(vocab) > MAX_FEATURES:
+        raise ValueError(f"{len(vocab)} distinct tokens; the logit's solver takes {MAX_FEATURES} at most")
     names = feature_names(vocab)
     cv = encoder(vocab)
     encoded = cv.transform(data)
@@ -161,8 +171,11 @@ def fit_logit(samples: DataFrame, max_iter: int = 100, tol: float = 1e-12, check
         labelCol=LABEL,
         featuresCol="features",
     )
-    model = Pipeline(stages=[cv, glm]).fit(data)
-    return LogitFit(names, model, encoded)
+    fit = LogitFit(names, Pipeline(stages=[cv, glm]).fit(data), encoded)
+    separated = jointly_separated(fit) if check else []
+    if separated:
+        raise NotIdentifiable(f"features separated together, coefficients infinite: {separated}")
+    return fit
 
 
 def logit_coefficients(spark: SparkSession, fit: LogitFit) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aislekit.operators.joins import join_small
 
 DEFAULT_MONTH = "202403"
-MAX_PIVOT_WEEKS = 8  # a month touches at most six ISO weeks
+NO_WEEK = "no week"  # column of the wide summary for rows without a week
 
 EXTRACT_COLUMNS = (
     "calc_dt",
@@ -125,12 +125,11 @@ def supplier_pivot(extract: DataFrame) -> DataFrame:
 
 
 def supplier_pivot_wide(extract: DataFrame, value: str = "cost_with_vat") -> DataFrame:
-    """The summary sheet in wide form: one column per week of the month."""
-    found = extract.select("week_id").distinct().limit(MAX_PIVOT_WEEKS + 1).collect()
-    if len(found) > MAX_PIVOT_WEEKS:
-        raise ValueError(f"more than {MAX_PIVOT_WEEKS} weeks in the extract; not one month")
-    weeks = sorted(r[0] for r in found if r[0] is not None)
-    return extract.groupBy("supplier_id", "group_l1", "is_promo").pivot("week_id", weeks).agg(F.sum(value))
+    """The summary sheet in wide form: one column per week found, and one for
+    rows without a week if there are any."""
+    rows = extract.withColumn("week_id", F.coalesce("week_id", F.lit(NO_WEEK)))
+    weeks = sorted(r[0] for r in rows.select("week_id").distinct().collect())
+    return rows.groupBy("supplier_id", "group_l1", "is_promo").pivot("week_id", weeks).agg(F.sum(value))
 
 
 # --- Reference SQL (DuckDB) ---------------------------------------------------

@@ -53,9 +53,8 @@ def reconcile(spark: SparkSession, base: str, out: str, month=S.DEFAULT_MONTH, s
     """Reconcile an export (its folders as they are now) with the source extract."""
     extract = extract_job(spark, base, month, suppliers)
     names = report_names_job(spark, base, month, suppliers)
-    source = extract.join(names.select("supplier_id", "report_name"), "supplier_id")
     manifest = spark.read.parquet(f"{out}/manifest")
-    return reconcile_export(source, read_export(spark, f"{out}/export", manifest))
+    return reconcile_export(extract, names, read_export(spark, f"{out}/export", manifest))
 
 
 def export_reconciliation_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, out=None) -> DataFrame:

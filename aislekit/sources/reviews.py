@@ -21,6 +21,8 @@ from aislekit.functions.replies import (
 )
 from aislekit.functions.text import ustrip
 
+PARSED_BYTES = 16 << 20  # a whole JSON list up to this size always parses
+
 
 def review_lines_clean(inbox: DataFrame) -> DataFrame:
     """One review per non-blank line of the dropped files, trimmed of
@@ -47,11 +49,13 @@ def json_documents(spark: SparkSession, path: str, file_name_col: str | None = N
     return raw.select(name.alias("file_name"), F.col("value").alias("doc"))
 
 
-def review_json_items(docs: DataFrame) -> DataFrame:
+def review_json_items(docs: DataFrame, parsed_bytes: int = PARSED_BYTES) -> DataFrame:
     """Reviews of JSON documents: a list yields one review per item (a
     string; an object's text key, or the object itself as JSON text when the
     key is missing; any other value as JSON text); a document that is not a
-    list is one review, its whole text."""
+    list is one review, its whole text. A list of over ``parsed_bytes`` that
+    doesn't parse fails the job with its file's name, since it may be whole and
+    only too large to parse."""
     v = strict_json("doc")
     items = F.try_variant_get(v, "$", "array<variant>")
     as_list = docs.where(items.isNotNull()).select(
@@ -70,7 +74,10 @@ def review_json_items(docs: DataFrame) -> DataFrame:
         .otherwise(F.to_json(item))
     )
     listed = as_list.select("file_name", F.col("pos").cast("bigint").alias("pos"), ustrip(text).alias("text"))
-    whole = docs.where(items.isNull()).select("file_name", F.lit(0).cast("bigint").alias("pos"), ustrip("doc").alias("text"))
+    too_large = v.isNull() & F.ltrim("doc").startswith("[") & (F.octet_length("doc") > parsed_bytes)
+    failed = F.raise_error(F.concat(F.lit("JSON list too large to parse, split the file: "), "file_name")).cast("string")
+    text = F.when(too_large, failed).otherwise(ustrip("doc"))
+    whole = docs.where(items.isNull()).select("file_name", F.lit(0).cast("bigint").alias("pos"), text.alias("text"))
     return listed.unionByName(whole).where(F.col("text").isNotNull() & (F.col("text") != ""))
 
 

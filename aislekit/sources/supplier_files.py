@@ -11,8 +11,7 @@ folder, for suppliers too large for one writer task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -24,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from aislekit.operators.joins import join_small
+from aislekit.operators.joins import join_small, small_side
 from aislekit.operators.suppliers import EXTRACT_COLUMNS
 
 # Faithful CSV: quotes doubled inside quoted fields, white space kept, null
@@ -96,14 +95,17 @@ MAX_NAME_BYTES = 255  # file-name limit of common file systems
 SHORT_PREFIX_CHARS = 48
 
 
-def report_folder(report_name):
-    """The folder value for a report: the name itself when its escaped form
-    fits in a file name, else its first characters, '~' and a hash of the
-    whole name (distinct names keep distinct folders)."""
-    name = F.col(report_name) if isinstance(report_name, str) else report_name
+def report_folders(names: DataFrame) -> DataFrame:
+    """``supplier_id, report_name, folder`` with a folder of its own for every
+    supplier: the report name where its escaped form fits in a file name and
+    no other supplier has it, else its first characters, '~' and a hash of
+    name and supplier."""
+    name = F.col("report_name")
     escaped_bytes = F.octet_length(F.regexp_replace(name, _ESCAPED, "xxx"))
-    short = F.concat(F.substring(name, 1, SHORT_PREFIX_CHARS), F.lit("~"), F.substring(F.sha2(name, 256), 1, 16))
-    return F.when(escaped_bytes + len(PARTITION_PREFIX) <= MAX_NAME_BYTES, name).otherwise(short)
+    own = F.count(F.lit(1)).over(Window.partitionBy("report_name")) == 1
+    short = F.concat(F.substring(name, 1, SHORT_PREFIX_CHARS), F.lit("~"), F.substring(F.sha2(F.concat_ws("\n", "supplier_id", name), 256), 1, 16))
+    folder = F.when(F.col("own") & (escaped_bytes + len(PARTITION_PREFIX) <= MAX_NAME_BYTES), name).otherwise(short)
+    return names.withColumn("own", own).select("supplier_id", "report_name", folder.alias("folder"))
 
 
 def export_per_supplier(
@@ -113,36 +115,30 @@ def export_per_supplier(
     manifest_path: str,
     files_per_report: int = 1,
 ) -> DataFrame:
-    """Write each supplier's rows under a folder named by its report name,
-    and the manifest (supplier, report name, rows written, cost sum) as a
-    Parquet table at ``manifest_path``; returns the manifest as written.
-    The joined rows are cached for the two writes and released after."""
-    named = names.select("supplier_id", "report_name", report_folder("report_name").alias("folder"))
-    rows = join_small(extract, named, "supplier_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        keyed = rows
-        keys = [F.col("folder")]
-        if files_per_report > 1:
-            keyed = rows.withColumn("_salt", F.pmod(F.xxhash64(*EXTRACT_COLUMNS), F.lit(files_per_report)))
-            keys.append(F.col("_salt"))
-        # An explicit partition count keeps adaptive execution from merging
-        # the export into a few tasks that would then write every report
-        # folder one after another.
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (
-            keyed.repartition(parts, *keys)
-            .select(*EXTRACT_COLUMNS, F.col("folder").alias("report_name"))
-            .write.mode("overwrite")
-            .options(**CSV_WRITE_OPTIONS)
-            .partitionBy("report_name")
-            .csv(path)
-        )
-        manifest = rows.groupBy("supplier_id", "report_name", "folder").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.sum("cost_with_vat").alias("cost_with_vat")
-        )
-        manifest.write.mode("overwrite").parquet(manifest_path)
-    finally:
-        rows.unpersist()
+    """Write each supplier's rows under a folder of its own, and the manifest
+    (supplier, report name, folder, rows, cost sum) as a Parquet table at
+    ``manifest_path``; returns the manifest as written. The manifest's sums
+    come from a second scan of two columns, so no rows are kept between."""
+    named = small_side(report_folders(names))
+    rows = extract.join(named, "supplier_id")
+    keys = [F.col("folder")]
+    if files_per_report > 1:
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*EXTRACT_COLUMNS), F.lit(files_per_report)))
+        keys.append(F.col("_salt"))
+    # An explicit partition count keeps adaptive execution from merging
+    # the export into a few tasks that would then write every report
+    # folder one after another.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        rows.repartition(parts, *keys)
+        .select(*EXTRACT_COLUMNS, F.col("folder").alias("report_name"))
+        .write.mode("overwrite")
+        .options(**CSV_WRITE_OPTIONS)
+        .partitionBy("report_name")
+        .csv(path)
+    )
+    sums = extract.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("cost_with_vat").alias("cost_with_vat"))
+    sums.join(named, "supplier_id").write.mode("overwrite").parquet(manifest_path)
     return extract.sparkSession.read.parquet(manifest_path)
 
 
@@ -158,11 +154,13 @@ def read_export(spark: SparkSession, path: str, manifest: DataFrame | None = Non
     return mapped.withColumn("report_name", F.coalesce("_name", "folder")).drop("_name", "folder")
 
 
-def reconcile_export(source: DataFrame, exported: DataFrame) -> DataFrame:
-    """Rows and cost per report on both sides, with a status per report:
-    'missing' (no folder), 'unexpected' (no source rows), 'ok' or 'mismatch'."""
-    src = source.groupBy("report_name").agg(
-        F.count(F.lit(1)).alias("source_rows"), F.sum("cost_with_vat").alias("source_cost")
+def reconcile_export(extract: DataFrame, names: DataFrame, exported: DataFrame) -> DataFrame:
+    """Rows and cost per report in the extract and in the files, with a status
+    per report: 'missing' (no folder), 'unexpected' (no source rows), 'ok' or
+    'mismatch'. Rows are summed per supplier before they meet their names."""
+    per_supplier = extract.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("n"), F.sum("cost_with_vat").alias("cost"))
+    src = per_supplier.join(names.select("supplier_id", "report_name"), "supplier_id").groupBy("report_name").agg(
+        F.sum("n").alias("source_rows"), F.sum("cost").cast("decimal(28,3)").alias("source_cost")
     )
     got = exported.groupBy("report_name").agg(
         F.count(F.lit(1)).alias("file_rows"), F.sum("cost_with_vat").alias("file_cost")

@@ -5,33 +5,27 @@
   windows, and append mode emits each (day, user, service) once, when the
   watermark (latest event time minus the allowed lateness) passes the end
   of its day.
-* ``order_rollup_stream``: money per order group, kept current in update
-  mode; repeated orders are dropped within the watermark even across
-  batches, and each order is joined to the (static) economics table.
-* ``first_orders_stream``: the first-order registry maintained per key by
-  ``applyInPandasWithState``; a late order on an earlier day replaces the
-  key's first day, one on the same day joins its order ids.
-
-All three keep their progress and state in a checkpoint folder, so a
-restarted query resumes without losing or repeating input.
+* ``run_order_rollup``: money per order group. Each micro-batch stores its
+  eligible orders by day and recomputes only the days it touched, however
+  late its orders are.
+* ``run_first_orders``: the first-order registry, as changes per micro-batch
+  that ``streaming.registry`` merges.
+
+All three keep their progress in a checkpoint folder, so a restarted query
+resumes without losing or repeating input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from aislekit.functions.rules import utc_date
 from aislekit.operators.eligibility import order_rules
-from aislekit.operators.orders import ORDER_KEYS, ORDER_ROLLUP_COLUMNS, order_aggregates, with_economics
-from aislekit.operators.registry import REGISTRY_COLUMNS, REGISTRY_KEYS
-from aislekit.session import ship_package
-from aislekit.streaming.upsert import current_rows, write_changes
+from aislekit.operators.orders import ORDER_ROLLUP_COLUMNS, order_groups
+from aislekit.streaming.registry import write_first_orders
+from aislekit.streaming.upsert import write_changes
 
 DEFAULT_LATENESS = "10 days"
 
@@ -79,86 +73,46 @@ def run_event_rollup(spark: SparkSession, feed: str, schema: StructType, out: st
 # --- Order rollup -----------------------------------------------------------------
 
 
-def order_rollup_stream(orders: DataFrame, economics: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Order groups in update mode. The order day (as a timestamp) is the
-    event time, so groups older than the lateness leave the state store."""
-    rows = order_rules(orders).withColumn("day_ts", F.col("event_date").cast("timestamp"))
-    deduped = rows.withWatermark("day_ts", lateness).dropDuplicatesWithinWatermark(["order_id"])
-    return with_economics(deduped, economics).groupBy("day_ts", *ORDER_KEYS).agg(*order_aggregates())
-
+def update_order_rollup(spark: SparkSession, orders: DataFrame, batch_id: int, economics: DataFrame, out: str) -> None:
+    """Add a batch of orders to ``out/orders`` and replace the days it touched
+    in ``out/rollup``. Copies of an order count once, also from other batches."""
+    eligible = order_rules(orders)
+    write_changes(eligible, batch_id, f"{out}/orders", ("event_date",))
+    stored = spark.read.schema(eligible.schema.add("batch_id", "long")).parquet(f"{out}/orders")
+    days = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
+    if not days:
+        return
+    known = [d for d in days if d is not None]
+    touched = F.col("event_date").isin(known)
+    if None in days:
+        touched = touched | F.col("event_date").isNull()
+    mapped = stored.where(touched).dropDuplicates(["event_date", "order_id"])
+    groups = order_groups(mapped, economics.where(F.col("create_date").isin(known))).select(*ORDER_ROLLUP_COLUMNS)
+    (
+        groups.hint("rebalance", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(f"{out}/rollup")
+    )
 
-def run_order_rollup(
-    spark: SparkSession,
-    feed: str,
-    schema: StructType,
-    economics: DataFrame,
-    out: str,
-    checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
-) -> None:
-    groups = order_rollup_stream(read_feed(spark, feed, schema), economics, lateness).drop("day_ts")
 
+def run_order_rollup(spark: SparkSession, feed: str, schema: StructType, economics: DataFrame, out: str, checkpoint: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch.select(*ORDER_ROLLUP_COLUMNS), batch_id, out)
+        update_order_rollup(spark, batch, batch_id, economics, out)
 
-    run_available(groups.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    run_available(read_feed(spark, feed, schema).writeStream.foreachBatch(sink), checkpoint)
 
 
 def read_order_rollup(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, ORDER_KEYS, ORDER_ROLLUP_COLUMNS)
+    return spark.read.parquet(f"{out}/rollup").select(*ORDER_ROLLUP_COLUMNS)
 
 
 # --- First-order registry ---------------------------------------------------------
 
-_REGISTRY_OUT = "user_id string, service_name string, delivery_type string, first_order_dt date, first_order_id_arr array<string>"
-_REGISTRY_STATE = "first_order_dt date, first_order_id_arr array<string>"
-
-
-def _first_orders(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first, ids = (state.get if state.exists else (None, []))
-    ids = set(ids or [])
-    changed = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        day = min(pdf["event_date"])
-        if first is None or day < first:
-            first, ids, changed = day, set(), True
-        if day == first:
-            new = set(pdf.loc[pdf["event_date"] == day, "order_id"]) - ids
-            if new:
-                ids |= new
-                changed = True
-    if changed:
-        ordered = sorted(ids)
-        state.update((first, ordered))
-        yield pd.DataFrame(
-            {
-                "user_id": [key[0]],
-                "service_name": [key[1]],
-                "delivery_type": [key[2]],
-                "first_order_dt": [first],
-                "first_order_id_arr": [ordered],
-            }
-        )
-
-
-def first_orders_stream(orders: DataFrame) -> DataFrame:
-    ship_package(orders.sparkSession)
-    rows = order_rules(orders).select(*REGISTRY_KEYS, "event_date", "order_id")
-    return rows.groupBy(*REGISTRY_KEYS).applyInPandasWithState(
-        _first_orders, _REGISTRY_OUT, _REGISTRY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
 
 def run_first_orders(spark: SparkSession, feed: str, schema: StructType, out: str, checkpoint: str) -> None:
-    registry = first_orders_stream(read_feed(spark, feed, schema))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id, out)
-
-    run_available(registry.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-
+        write_first_orders(batch, batch_id, out)
 
-def read_first_orders(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, REGISTRY_KEYS, REGISTRY_COLUMNS)
+    run_available(read_feed(spark, feed, schema).writeStream.foreachBatch(sink), checkpoint)

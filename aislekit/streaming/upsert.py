@@ -1,38 +1,18 @@
-"""A keyed upsert sink for update-mode streams, without a table format.
-
-Each micro-batch's changed rows are written to ``<path>/batch_id=<n>``
-(replacing that folder if the batch is replayed, so replays are
-idempotent). The current table is the newest row per key across batches
-(merge-on-read); ``compact`` folds the changes into a single snapshot.
-"""
+"""Output of micro-batches, one folder per batch id, so that a replayed batch
+replaces its own rows and a restart neither loses nor repeats any."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+def write_changes(batch: DataFrame, batch_id: int, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows under ``path``, in folders of ``partition_by`` and the batch id."""
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by, "batch_id")
         .parquet(path)
     )
-
-
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Newest row per key (one partial aggregation, no global sort)."""
-    changes = spark.read.parquet(path)
-    values = [c for c in columns if c not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], snapshot: str) -> DataFrame:
-    """Write the current rows as one snapshot table and return it."""
-    current_rows(spark, path, keys, columns).write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)

@@ -80,6 +80,14 @@ def test_collinear_and_separated_features_are_named(spark):
         R.fit_logit(spark.createDataFrame(rows, SCHEMA))
 
 
+def test_features_that_separate_together_are_named(spark):
+    # Each of a and b occurs with both rates, but more a than b always means 1.
+    rows = [(0, "a,a,b", 1.0), (1, "a,b,b", 0.0), (2, "a,a,a,b", 1.0), (3, "b,b,b,a", 0.0), (4, "c", 0.4), (5, "c,c", 0.6)]
+    samples = spark.createDataFrame([(i, t, 0, 0, 0, y) for i, t, y in rows], SCHEMA)
+    with pytest.raises(R.NotIdentifiable, match=r"\['ga', 'gb'\]"):
+        R.fit_logit(samples)
+
+
 def test_forest_cv_planted_signal(spark):
     rnd = random.Random(7)
     rows = []

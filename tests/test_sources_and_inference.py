@@ -9,6 +9,8 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+import pytest
+
 from aislekit.functions.replies import reply_is_usable
 from aislekit.operators import labels as L
 from aislekit.operators.inference import infer_with_retry
@@ -156,3 +158,13 @@ def test_read_review_lines(spark, scratch):
         fh.write("Первый отзыв\n\n   \nВторой\t\r\nпоследний без перевода строки")
     got = sorted(r["text"] for r in read_review_lines(spark, f"{scratch}/drop_1.txt").collect())
     assert got == sorted(["Первый отзыв", "Второй", "последний без перевода строки"])
+
+
+def test_json_list_too_large_to_parse_fails_with_its_name(spark):
+    from aislekit.sources.reviews import review_json_items
+
+    # A list cut short stands for one that is too large, with a bound to match.
+    docs = spark.createDataFrame([("big.json", ' ["a", "b"')], "file_name string, doc string")
+    assert [r["text"] for r in review_json_items(docs).collect()] == ['["a", "b"']
+    with pytest.raises(Exception, match="big.json"):
+        review_json_items(docs, parsed_bytes=4).collect()

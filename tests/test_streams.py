@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 from aislekit.streaming import delivery as SD
+from aislekit.streaming import registry as SG
 
 from test_mart_edges import ECON, ORDERS, order
 
@@ -22,13 +23,13 @@ def test_first_orders_stream_takes_late_earlier_orders(spark, scratch):
     f, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
     feed(spark, f, [order("o5", D5, "u"), order("o6", D6, "v")])
     SD.run_first_orders(spark, f, schema, out, ck)
-    got = {r["user_id"]: (r["first_order_dt"], r["first_order_id_arr"]) for r in SD.read_first_orders(spark, out).collect()}
+    got = {r["user_id"]: (r["first_order_dt"], r["first_order_id_arr"]) for r in SG.read_first_orders(spark, out).collect()}
     assert got == {"u": (D5, ["o5"]), "v": (D6, ["o6"])}
     # After a restart: a late order on an earlier day replaces u's first day;
     # one on the same day joins v's ids; a copy of o6 changes nothing.
     feed(spark, f, [order("o3", D3, "u", load_day=D6), order("o6b", D6, "v"), order("o6", D6, "v")])
     SD.run_first_orders(spark, f, schema, out, ck)
-    got = {r["user_id"]: (r["first_order_dt"], r["first_order_id_arr"]) for r in SD.read_first_orders(spark, out).collect()}
+    got = {r["user_id"]: (r["first_order_dt"], r["first_order_id_arr"]) for r in SG.read_first_orders(spark, out).collect()}
     assert got == {"u": (D3, ["o3"]), "v": (D6, ["o6", "o6b"])}
 
 
@@ -45,3 +46,37 @@ def test_order_rollup_stream_counts_copies_once(spark, scratch):
     assert len(rows) == 1
     r = rows[0]
     assert (r["money_paid"], r["margin_paid"], r["order_arr"], r["coupon_arr"]) == (Decimal("15.000"), Decimal("1.000"), ["o1", "o2"], ["C"])
+
+
+def test_order_rollup_takes_orders_of_any_age(spark, scratch):
+    schema = spark.createDataFrame([], ORDERS).schema
+    econ = spark.createDataFrame([], ECON)
+    f, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
+    feed(spark, f, [order("new", D6, "u"), order("old", D5, "u")])
+    SD.run_order_rollup(spark, f, schema, econ, out, ck)
+    long_ago = D6 - dt.timedelta(days=40)
+    feed(spark, f, [order("late", long_ago, "u", load_day=D6)])
+    SD.run_order_rollup(spark, f, schema, econ, out, ck)
+    got = {r["event_date"]: r["order_arr"] for r in SD.read_order_rollup(spark, out).collect()}
+    assert got == {D6: ["new"], D5: ["old"], long_ago: ["late"]}
+
+
+def test_registry_reads_the_same_before_and_after_folding(spark, scratch):
+    batches = [
+        [order("o5", D5, "u"), order("o6", D6, "v")],
+        [order("o3", D3, "u"), order("o6b", D6, "v")],
+        [order("o3b", D3, "u"), order("o5", D5, "u")],
+    ]
+    read = lambda: {r["user_id"]: (r["first_order_dt"], r["first_order_id_arr"]) for r in SG.read_first_orders(spark, scratch).collect()}
+    for number, rows in enumerate(batches):
+        SG.write_first_orders(spark.createDataFrame(rows, ORDERS), number, scratch)
+        before = read()
+        if number != 1:
+            SG.compact_first_orders(spark, scratch)
+            SG.compact_first_orders(spark, scratch)
+            assert SG.last_folded(spark, scratch) == number
+        assert read() == before
+    assert read() == {"u": (D3, ["o3", "o3b"]), "v": (D6, ["o6", "o6b"])}
+    # A later snapshot that was never finished is not read.
+    spark.createDataFrame([], SG.REGISTRY_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshots/through=9")
+    assert SG.last_folded(spark, scratch) == 2

@@ -70,24 +70,23 @@ def test_export_and_reconcile(spark, sales, articles, scratch):
     files = raw.select("report_name", "_metadata.file_path").distinct().groupBy("report_name").count().collect()
     assert all(r["count"] == 1 for r in files) and len(files) == 6
 
-    source = extract.join(names.select("supplier_id", "report_name"), "supplier_id")
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, back).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(extract, names, back).collect()}
     assert set(status.values()) == {"ok"}
 
     # An export of two suppliers only: the others are missing.
     part = extract.where("supplier_id IN (7, 8)")
     SF.export_per_supplier(part, names, f"{scratch}/part", f"{scratch}/part_manifest")
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/part", manifest)).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(extract, names, SF.read_export(spark, f"{scratch}/part", manifest)).collect()}
     assert status["Same - X - 7"] == "ok" and status["supplier 9"] == "missing"
 
     # Source narrowed to one supplier: the other folders are unexpected.
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source.where("supplier_id = 9"), back).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(extract.where("supplier_id = 9"), names, back).collect()}
     assert status["supplier 9"] == "ok" and status["Same - X - 7"] == "unexpected"
 
     # A folder edited after the export (an extra file appended): mismatch.
     extra = extract.where("supplier_id = 9").select(*S.EXTRACT_COLUMNS)
     extra.write.mode("append").options(**SF.CSV_WRITE_OPTIONS).csv(f"{scratch}/export/report_name=supplier 9")
-    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(source, SF.read_export(spark, f"{scratch}/export", manifest)).collect()}
+    status = {r["report_name"]: r["status"] for r in SF.reconcile_export(extract, names, SF.read_export(spark, f"{scratch}/export", manifest)).collect()}
     assert status["supplier 9"] == "mismatch" and status["Same - X - 8"] == "ok"
 
 
@@ -118,3 +117,21 @@ def test_wide_pivot_matches_long(spark, data_root):
             if r[w] is not None:
                 got[(r["supplier_id"], r["group_l1"], r["is_promo"], w)] = r[w]
     assert got == long
+
+
+def test_wide_pivot_keeps_rows_without_week_and_any_number_of_weeks(spark, articles):
+    rows = [dict(sales_rows()[0], week_id=None)] + [dict(sales_rows()[0], week_id=f"2024-W{w:02d}") for w in range(1, 21)]
+    extract = S.supplier_extract(spark.createDataFrame(rows, SF.SALES_SCHEMA), articles)
+    row = S.supplier_pivot_wide(extract).collect()[0].asDict()
+    assert len(row) == 3 + 21 and row[S.NO_WEEK] == row["2024-W20"] == D("10.500")
+
+
+def test_suppliers_with_one_report_name_have_their_own_folders(spark, articles, scratch):
+    rows = [dict(sales_rows()[0], supplier_id=i, supplier_name="A", supplier_code="B", art_name=f"of {i}") for i in (1, 2)]
+    rows.append(dict(sales_rows()[0], supplier_id=3, supplier_name="A", supplier_code="B - 1", art_name="of 3"))
+    extract = S.supplier_extract(spark.createDataFrame(rows, SF.SALES_SCHEMA), articles)
+    manifest = SF.export_per_supplier(extract, S.report_names(extract), f"{scratch}/export", f"{scratch}/manifest").collect()
+    assert [r["report_name"] for r in manifest].count("A - B - 1") == 2
+    folders = {r["folder"]: r["supplier_id"] for r in manifest}
+    found = {(folders[r["report_name"]], r["art_name"]) for r in SF.read_export(spark, f"{scratch}/export").collect()}
+    assert found == {(1, "of 1"), (2, "of 2"), (3, "of 3")}
