@@ -16,8 +16,16 @@ def test_verbatim_changed_and_contradicting_values(spark):
     torn = ITEM.replace("counts 12", "counts 9")
     docs = [(1, f"{PROSE}. {ITEM}. {PROSE}"), (2, f"{PROSE}. {other}"), (3, f"{torn}. {PROSE}"), (4, PROSE), (5, None), (6, ""), (7, "too short"), (8, ITEM.upper())]
     got = found(spark, docs)
-    assert {k: r.changed for k, r in got.items()} == {(1, 1): False, (2, 1): True}
-    assert got[1, 1].cover == 1.0
+    assert {k: r.changed for k, r in got.items()} == {(1, 1): False, (2, 1): True, (7, 2): False, (8, 1): False}
+    assert got[1, 1].cover == got[7, 2].cover == got[8, 1].cover == 1.0
+
+
+def test_copies_in_other_case_and_layout_and_short_items(spark):
+    items = [(1, ITEM), (2, "How many days are in 3 weeks?"), (3, "What is 5 plus 3?"), (4, "小明有5个苹果"), (5, "42")]
+    docs = [(1, ITEM.lower()), (2, ITEM.replace(" Anna", "\nAnna")), (3, f"{PROSE} HOW many days are in 3 weeks"), (4, "how many days are in 9 weeks")]
+    docs += [(5, "what is 5 plus 3"), (6, "what is 7 plus 9"), (7, "昨天小明有5个苹果和梨")]
+    got = found(spark, docs, items)
+    assert {k: r.changed for k, r in got.items()} == {(1, 1): False, (2, 1): False, (3, 2): False, (4, 2): True, (5, 3): False, (7, 4): False}
 
 
 def test_repeated_rows_long_texts_and_empty_tables(spark):
