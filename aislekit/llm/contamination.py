@@ -97,14 +97,15 @@ def _document_windows(docs: DataFrame, sizes: Iterable[int]) -> DataFrame:
 
 def _consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """The findings without runs whose values contradict each other, each run
-    with whether any of its values differs from the item's."""
+    with whether any of its values differs from the item's. Only values inside
+    windows that were found are compared."""
     texts = join_small(docs, found.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("words", marked_words(F.col("text")))
     rows = join_small(texts.drop("text").join(found, "doc_id"), items.withColumnRenamed("words", "item_words"), "item_id")
     value_places = F.filter(F.transform("item_words", lambda w, i: F.when(_is_value(w), i)), lambda i: i.isNotNull())
     rows = rows.withColumn("value_places", value_places)
 
     def pairs(run: Column) -> Column:
-        inside = F.filter("value_places", lambda i: F.get("words", i + run["shift"]).isNotNull())
+        inside = F.filter("value_places", lambda i: F.exists(run["places"], lambda p: (p <= i) & (i < p + F.col("size"))))
         value = lambda words, i: _plain(F.get(words, i))
         return F.array_distinct(F.transform(inside, lambda i: F.struct(value("item_words", i).alias("old"), value("words", i + run["shift"]).alias("new"))))
 

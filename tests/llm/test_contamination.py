@@ -28,6 +28,19 @@ def test_copies_in_other_case_and_layout_and_short_items(spark):
     assert {k: r.changed for k, r in got.items()} == {(1, 1): False, (2, 1): False, (3, 2): False, (4, 2): True, (5, 3): False, (7, 4): False}
 
 
+def test_values_are_compared_only_where_windows_were_found(spark):
+    item = "The cook puts 5 kg of fresh red apples into the large pot and then adds 3 kg of brown sugar before the lid is closed"
+    start = item.split(" and then")[0]
+    docs = [
+        (1, item.replace("adds 3", "adds about 3")),
+        (2, f"{start} while Carla sells 5 boxes, 8 bags and 5 tins to Emil for 9 dollars and leaves at 5 in the evening"),
+        (3, f"{item}. {PROSE}. {item.replace('5 kg', '6 kg')}"),
+        (4, item.replace("5 kg", "4 lbs")),
+    ]
+    got = found(spark, docs, [(1, item)])
+    assert {k: r.changed for k, r in got.items()} == {(1, 1): False, (2, 1): False, (3, 1): False}
+
+
 def test_repeated_rows_long_texts_and_empty_tables(spark):
     got = found(spark, [(1, f"{PROSE} " * 3000 + ITEM), (1, f"{PROSE} " * 3000 + ITEM), (None, ITEM)])
     assert (1, 1) in got and len(got) <= 2
