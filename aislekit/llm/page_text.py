@@ -29,47 +29,70 @@ DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?|banner|cookies?|consent|notices?|newsletter|subscribe|popup|modal|sidebar|menu|nav|navbar|navigation"
     r"|breadcrumbs?|footer|header|masthead|comments?|discussion|replies|respond|share|sharing|social|related|recommended|widget|search|complementary|contentinfo)(?:$|[\s_-])"
 )
-BOILERPLATE, OPEN, ARTICLE = 0, 1, 2
+# Inside an article only names that stand alone, or name adverts, mark a region:
+# "entry-header" or "has-sidebar" may hold the headline or the whole text.
+DROPPED_IN_ARTICLE = re.compile(
+    r"(?:^|\s)(?:cookies?|consent|newsletter|subscribe|popup|modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|discussion|replies|respond|share|sharing|social|related|recommended|widget|search"
+    r"|complementary|contentinfo)(?:$|\s)|(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?)(?:$|[\s_-])"
+)
+BOILERPLATE, OPEN, ARTICLE, COMPARED = 0, 1, 2, 3  # COMPARED: in an article, but perhaps the site's
 COPY_SHARE = 0.9  # pages that share more than this are copies, which tell nothing about the site
 
 
 class _Lines(HTMLParser):
     """Collects ``(region, text)`` lines. An end tag closes everything opened
-    since its start tag; one without a start tag is ignored."""
+    since its start tag; one without a start tag is ignored. A region dropped
+    by its name is kept after all when an article begins inside it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[int, str]] = []
+        self.lines: list[tuple[int, str, tuple[int, ...]]] = []  # the last: named regions around the line
         self.words: list[str] = []
-        self.open: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, tuple[int, ...]]] = []
+        self.n_named = 0
+        self.kept: set[int] = set()
 
     @property
     def region(self) -> int:
         return self.open[-1][1] if self.open else OPEN
 
+    @property
+    def named(self) -> tuple[int, ...]:
+        return self.open[-1][2] if self.open else ()
+
     def end_line(self) -> None:
         text = BLANKS.sub(" ", "".join(self.words)).strip()
         if text:
-            self.lines.append((self.region, text))
+            self.lines.append((self.region, text, self.named))
         self.words = []
 
     def handle_starttag(self, tag, attrs) -> None:
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower() if attrs else ""
-        region = self.region
+        region, named = self.region, self.named
         if region != BOILERPLATE:
-            if tag in DROPPED or (names and DROPPED_NAMES.search(names) and tag not in ("html", "body")) or (tag == "header" and region != ARTICLE):
+            in_article = region in (ARTICLE, COMPARED)
+            if tag in DROPPED or (tag == "header" and not in_article):
                 region = BOILERPLATE
             elif tag in ("article", "main"):
                 region = ARTICLE
+                self.kept.update(named)
+            elif names and tag not in ("html", "body") and DROPPED_NAMES.search(names):
+                if in_article and not DROPPED_IN_ARTICLE.search(names):
+                    region = COMPARED
+                else:
+                    self.n_named += 1
+                    named = (*named, self.n_named)
         if tag == "br":
             self.words.append(" ")
-        elif tag not in INLINE or region != self.region:
+        elif tag not in INLINE or (region, named) != (self.region, self.named):
             self.end_line()
         if tag not in VOID:
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:  # their end tags may be missing
+                outer = self.named
                 self.open.pop()
-                region = region if region != self.region and region == BOILERPLATE else self.region
-            self.open.append((tag, region))
+                if region != BOILERPLATE and named == outer:
+                    region, named = self.region, self.named
+            self.open.append((tag, region, named))
 
     def handle_startendtag(self, tag, attrs) -> None:
         self.handle_starttag(tag, attrs)
@@ -80,8 +103,8 @@ class _Lines(HTMLParser):
         at = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), -1)
         if at < 0:
             return
-        outer = self.open[at - 1][1] if at else OPEN
-        if tag not in INLINE or outer != self.region:
+        outer = self.open[at - 1][1:] if at else (OPEN, ())
+        if tag not in INLINE or outer != (self.region, self.named):
             self.end_line()
         del self.open[at:]
 
@@ -95,7 +118,7 @@ def page_lines(html: str | None) -> list[tuple[int, str]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return [line for line in parser.lines if line[0] != BOILERPLATE]
+    return [(region, text) for region, text, named in parser.lines if region != BOILERPLATE and parser.kept.issuperset(named)]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
