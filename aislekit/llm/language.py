@@ -106,10 +106,11 @@ def train(docs: DataFrame, per_language: int = 400) -> dict[str, ContextTree]:
     texts each, chosen by a hash of their ids."""
     labelled = docs.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    part = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000))
+    part = F.xxhash64(F.lit("language"), "doc_id")  # evenly over all 64-bit numbers
     chosen = F.lit(False)
     for lang, n in sizes.items():
-        chosen = chosen | ((F.col("lang") == lang) & (part < int(1_000_000 * min(1, per_language / n))))
+        within = F.lit(True) if n <= per_language else part < (per_language << 64) // n - (1 << 63)
+        chosen = chosen | ((F.col("lang") == lang) & within)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
