@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislekit.llm import contamination, exact_copies, language, licences, mixing, page_text, quality, secrets, sharding, similar_sets
+from aislekit.llm import contamination, exact_copies, fingerprints, language, licences, manifest, mixing, page_text, phrases, quality, secrets, sharding, similar_sets
 from aislekit.sources.tables import read_table
 
 SHARDS = 40
@@ -94,3 +94,26 @@ def secrets_job(spark: SparkSession, base: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     own = F.filter("secrets", lambda s: s["kind"].isin(*base_kinds))
     return found.select("doc_id", *[count(k) for k in base_kinds], F.sha2(listed(own), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_copies_job(spark: SparkSession, base: str) -> DataFrame:
+    """Documents linked by four-word fingerprints that differ in four bits at
+    most, with the smallest document id of each linked group."""
+    found = fingerprints.near_copies(read_table(spark, base, "documents"), width=4, most_bits=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def manifest_job(spark: SparkSession, base: str) -> DataFrame:
+    """A hash tree over all documents by language, and a drill: one document
+    in seven gets another ``n_chars``, which checking it must reveal."""
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.when(_part(7) == 0, digest(F.col("n_chars") + 1))
+    leaves = read_table(spark, base, "documents").select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    tree = manifest.manifest(leaves, group="lang", key="doc_id")
+    tree = tree.withColumn("folded_root", manifest.folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return tree.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def phrases_job(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of two and three words that stand out most in each language."""
+    return phrases.collocations(read_table(spark, base, "documents"))
