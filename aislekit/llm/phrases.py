@@ -2,17 +2,14 @@
 
 Every run of a few words gets a Rabin-Karp fingerprint: over a block of texts,
 prefix sums of a polynomial give the fingerprint of any run by one subtraction.
-Only fingerprints with their counts and a place where the run occurs are
-shuffled. The words themselves are read again at those places, and only for
-runs that are frequent. A second fingerprint tells whether different runs share
-the first one; such runs are counted again by their text.
+Only fingerprints and their counts are shuffled. The texts are then read again
+for the words of those runs whose fingerprint is frequent, which are counted by
+their words, so that runs which share a fingerprint are told apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,30 +20,15 @@ from aislekit.llm.storage import written
 from aislekit.operators.joins import join_small
 from aislekit.session import ship_package
 
-BLOCK_BYTES = 8 << 20  # texts of a language whose runs are counted at once; a longer text is a block of its own
-PLACE = "text_key long, start long, length long"  # a run's text, and its bytes in the tidied text
+BLOCK_BYTES = 8 << 20  # texts whose runs are counted at once; a longer text is a block of its own
+FILTER_BITS = 27  # the filter of frequent fingerprints has 2^27 bits, 16 MB, for a corpus of any size
 TOP_PARTS = 64  # in which each language's best phrases are found before they are ranked
 
 _GAP = np.zeros(256, np.uint8)
 _GAP[list(b" \t")] = 1  # between words
 _GAP[list(b".,;:!?\n\v\f\r")] = 2  # between pieces
 _BASE = 0xD1342543DE82EF95
-
-
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """Two values per byte, one for each fingerprint."""
-    return np.random.default_rng(20240417).integers(1, 2**63, (2, 256), np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the base and of its inverse modulo 2^64."""
-    rows = [np.full(n, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64))]
-    for row in rows:
-        row[0] = 1
-        np.multiply.accumulate(row, out=row)
-    return rows[0], rows[1]
+_BYTE_VALUES = np.random.default_rng(20240417).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def tidied(text: str | None) -> np.ndarray:
@@ -57,26 +39,16 @@ def tidied(text: str | None) -> np.ndarray:
     return raw[(gap != 1) | (np.concatenate([[1], gap[:-1]]) == 0)]
 
 
-@dataclass
 class Block:
-    """Tidied texts of one language, one after the other."""
-
-    keys: list[int]
-    texts: list[np.ndarray]
+    """Tidied texts, one after the other, and where their words are."""
 
-    def __post_init__(self) -> None:
-        self.raw = np.concatenate(self.texts)
-        self.first = np.cumsum([0, *(len(t) for t in self.texts[:-1])])
+    def __init__(self, texts: list[np.ndarray]) -> None:
+        self.raw = np.concatenate(texts)
         inside = np.concatenate([[False], _GAP[self.raw] == 0])
         self.starts = np.flatnonzero(inside[1:] & ~inside[:-1])
         self.ends = np.flatnonzero(inside[:-1] & ~inside[1:])
         self.joined = (self.starts[1:] == self.ends[:-1] + 1) & (self.raw[self.ends[:-1]] == 32)  # with the next word, in one piece
 
-    @cached_property
-    def sums(self) -> list[np.ndarray]:
-        power = _powers(max(2 * BLOCK_BYTES, 1 << len(self.raw).bit_length()))[0][: len(self.raw)]
-        return [np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[self.raw] * power)]) for values in _byte_values()]
-
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the runs of ``size`` words start and end."""
         whole = np.ones(max(len(self.starts) - size + 1, 0), bool)
@@ -85,113 +57,77 @@ class Block:
         at = np.flatnonzero(whole)
         return self.starts[at], self.ends[at + size - 1]
 
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray, bits: int) -> list[np.ndarray]:
-        """Two independent ones for each run, the first of ``bits`` bits."""
-        inverse = _powers(max(2 * BLOCK_BYTES, 1 << len(self.raw).bit_length()))[1][starts]
-        both = [(s[ends] - s[starts]) * inverse for s in self.sums]
-        return [(both[0] ^ (both[0] >> np.uint64(32))) & np.uint64(2**bits - 1), both[1]]
-
-    def counted(self, size: int, bits: int) -> pd.DataFrame:
-        """The distinct fingerprints of runs of ``size`` words, each with its
-        count, the range of the second one, and a place."""
-        starts, ends = self.runs(size)
-        first, second = self.fingerprints(starts, ends, bits)
-        order = np.argsort(first, kind="stable")
-        edge = np.flatnonzero(np.diff(first[order], prepend=~first[order[:1]])) if len(order) else order
-        one = order[edge]
-        text = np.searchsorted(self.first, starts[one], "right") - 1
-        second = second.view(np.int64)[order]
-        return pd.DataFrame(
-            {
-                "size": size,
-                "print": first[one].view(np.int64),
-                "n": np.diff(edge, append=len(order)),
-                "lo": np.minimum.reduceat(second, edge) if len(edge) else second,
-                "hi": np.maximum.reduceat(second, edge) if len(edge) else second,
-                "text_key": np.array(self.keys, np.int64)[text],
-                "start": starts[one] - self.first[text],
-                "length": ends[one] - starts[one],
-            }
-        )
+    def fingerprints(self, most_words: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(size, starts, ends, fingerprints)`` of the runs of each size."""
+        n = len(self.raw)
+        power = np.full(n + 1, _BASE, np.uint64)
+        power[0] = 1
+        np.multiply.accumulate(power, out=power)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[self.raw] * power[:-1])])
+        power *= np.uint64(pow(_BASE, -n, 2**64))  # now power[n - s] divides by the base to the power of s
+        for size in range(1, most_words + 1):
+            starts, ends = self.runs(size)
+            prints = (sums[ends] - sums[starts]) * power[n - starts]
+            yield size, starts, ends, (prints ^ (prints >> np.uint64(32))) & np.uint64(2**bits - 1)
 
 
 def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Block]]:
-    held: dict[str, Block | list] = {}
+    held: dict[str, list[np.ndarray]] = {}
     size = 0
     for batch in batches:
-        for lang, key, text in zip(batch["lang"], batch["text_key"], batch["text"]):
+        for lang, text in zip(batch["lang"], batch["text"]):
             part = tidied(text)
-            held.setdefault(lang, []).append((key, part))
+            held.setdefault(lang, []).append(part)
             size += len(part)
             if size > BLOCK_BYTES:
-                yield from ((k, Block(*map(list, zip(*rows)))) for k, rows in held.items())
+                yield from ((k, Block(texts)) for k, texts in held.items())
                 held, size = {}, 0
-    yield from ((k, Block(*map(list, zip(*rows)))) for k, rows in held.items())
+    yield from ((k, Block(texts)) for k, texts in held.items())
 
 
-def _frequent_prints(docs: DataFrame, most_words: int, least: int, bits: int) -> DataFrame:
-    """``lang, size, print, n, lo, hi`` and a place of every fingerprint found
-    ``least`` times or more; the row of size 0 has a language's words."""
+def frequent_fingerprints(docs: DataFrame, most_words: int, least: int, bits: int) -> DataFrame:
+    """``print, n`` of the fingerprints that all runs of up to ``most_words``
+    words have ``least`` times or more together."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, block in _by_language(batches):
-            words = pd.DataFrame({"size": [0], "print": 0, "n": len(block.starts), "lo": 0, "hi": 0, "text_key": 0, "start": 0, "length": 0})
-            for rows in (words, *(block.counted(size, bits) for size in range(1, most_words + 1))):
-                rows.insert(0, "lang", lang)
-                yield rows
-
-    counted = docs.mapInPandas(count, f"lang string, size int, print long, n long, lo long, hi long, {PLACE}")
-    place = [F.first(c).alias(c) for c in ("text_key", "start", "length")]
-    found = counted.groupBy("lang", "size", "print").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"), *place)
-    return found.where((F.col("n") >= least) | (F.col("size") == 0))
+        for _, block in _by_language(batches):
+            for _, _, _, prints in block.fingerprints(most_words, bits):
+                known, n = np.unique(prints, return_counts=True)
+                yield pd.DataFrame({"print": known.view(np.int64), "n": n})
 
+    # Dealt out before they are added up: most fingerprints are found once, so adding up twice saves nothing.
+    counted = docs.mapInPandas(count, "print long, n long").repartition("print")
+    return counted.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
-def _read_places(docs: DataFrame, prints: DataFrame) -> DataFrame:
-    """``lang, size, n, phrase``, with the words that stand at each place. A
-    text is read once for all its places."""
-    places = prints.groupBy("text_key").agg(F.collect_list(F.struct("lang", "size", "n", "start", "length")).alias("places"))
-    places = written(places, "phrases-places")
-    texts = join_small(docs.select("text_key", "text"), places.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, found in zip(batch["text"], batch["places"]):
-                raw = tidied(text).tobytes()
-                rows = [(p["lang"], p["size"], p["n"], raw[p["start"] : p["start"] + p["length"]].decode()) for p in found]
-                yield pd.DataFrame(rows, columns=["lang", "size", "n", "phrase"])
 
-    return texts.join(places, "text_key").select("text", "places").mapInPandas(read, "lang string, size int, n long, phrase string")
-
-
-def _count_texts(docs: DataFrame, prints: DataFrame, least: int, bits: int) -> DataFrame:
-    """The same for fingerprints that several runs share, counted by text. Of
-    n different runs in a corpus, n^2 / 2^65 share one, so they fit in memory."""
-    shared = docs.sparkSession.sparkContext.broadcast(dict(list(prints.select("lang", "size", "print").toPandas().groupby(["lang", "size"])["print"])))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, block in _by_language(batches):
-            for size in (n for of, n in shared.value if of == lang):
-                starts, ends = block.runs(size)
-                hit = np.isin(block.fingerprints(starts, ends, bits)[0].view(np.int64), shared.value[lang, size].to_numpy())
-                found = pd.Series([block.raw[s:e].tobytes().decode() for s, e in zip(starts[hit], ends[hit])], dtype=object).value_counts()
-                yield pd.DataFrame({"lang": lang, "size": size, "n": found.to_numpy(), "phrase": found.index.to_numpy()})
-
-    counted = docs.mapInPandas(count, "lang string, size int, n long, phrase string")
-    counted = counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= least).select("lang", "size", "n", "phrase")
+def _filter(prints: DataFrame) -> np.ndarray:
+    """A bit for the last ``FILTER_BITS`` bits of every fingerprint."""
+    place = F.col("print").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = prints.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(print & 63 as int))")).alias("bits")).toArrow()
+    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    known[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return known
 
 
 def frequent_runs(docs: DataFrame, most_words: int, least: int, bits: int = 64) -> DataFrame:
-    """``lang, size, n, phrase`` for every run of up to ``most_words`` words
-    found ``least`` times or more in a language; size 0 has its words."""
+    """``lang, size, phrase, n`` for every run of up to ``most_words`` words
+    found ``least`` times or more in a language; size 0 has all its words."""
     ship_package(docs.sparkSession)
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.xxhash64("text").alias("text_key"), "text")
-    prints = written(_frequent_prints(docs, most_words, least, bits), "phrases-frequent")
-    words = prints.where("size = 0").select("lang", "size", "n", F.lit("").alias("phrase"))
-    runs = prints.where("size > 0")
-    found = words.union(_read_places(docs, runs.where("lo = hi")))
-    shared = runs.where("lo <> hi")
-    return written(found if shared.isEmpty() else found.union(_count_texts(docs, shared, least, bits)), "phrases-runs")
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    frequent = docs.sparkSession.sparkContext.broadcast(_filter(frequent_fingerprints(docs, most_words, least, bits)))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, block in _by_language(batches):
+            yield pd.DataFrame({"lang": [lang], "size": 0, "phrase": "", "n": len(block.starts)})
+            for size, starts, ends, prints in block.fingerprints(most_words, bits):
+                place = prints & np.uint64((1 << FILTER_BITS) - 1)
+                hit = np.flatnonzero(frequent.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+                raw = block.raw.tobytes()
+                found = pd.Series([raw[s:e] for s, e in zip(starts[hit].tolist(), ends[hit].tolist())], dtype=object).value_counts(sort=False)
+                yield pd.DataFrame({"lang": lang, "size": size, "phrase": np.array([p.decode() for p in found.index], object), "n": found.to_numpy()})
+
+    counted = docs.mapInPandas(read, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return written(counted.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases-frequent")
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
