@@ -9,6 +9,7 @@ their words, so that runs which share a fingerprint are told apart.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,7 +64,10 @@ class Block:
         power = np.full(n + 1, _BASE, np.uint64)
         power[0] = 1
         np.multiply.accumulate(power, out=power)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[self.raw] * power[:-1])])
+        sums = np.zeros(n + 1, np.uint64)
+        sums[1:] = _BYTE_VALUES[self.raw]
+        sums[1:] *= power[:-1]
+        np.cumsum(sums, out=sums)
         power *= np.uint64(pow(_BASE, -n, 2**64))  # now power[n - s] divides by the base to the power of s
         for size in range(1, most_words + 1):
             starts, ends = self.runs(size)
@@ -119,12 +123,12 @@ def frequent_runs(docs: DataFrame, most_words: int, least: int, bits: int = 64)
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, block in _by_language(batches):
             yield pd.DataFrame({"lang": [lang], "size": 0, "phrase": "", "n": len(block.starts)})
+            raw = block.raw.tobytes()
             for size, starts, ends, prints in block.fingerprints(most_words, bits):
                 place = prints & np.uint64((1 << FILTER_BITS) - 1)
                 hit = np.flatnonzero(frequent.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
-                raw = block.raw.tobytes()
-                found = pd.Series([raw[s:e] for s, e in zip(starts[hit].tolist(), ends[hit].tolist())], dtype=object).value_counts(sort=False)
-                yield pd.DataFrame({"lang": lang, "size": size, "phrase": np.array([p.decode() for p in found.index], object), "n": found.to_numpy()})
+                found = Counter(raw[s:e] for s, e in zip(starts[hit], ends[hit]))
+                yield pd.DataFrame({"lang": lang, "size": size, "phrase": np.array([p.decode() for p in found], object), "n": list(found.values())})
 
     counted = docs.mapInPandas(read, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
     return written(counted.where((F.col("n") >= least) | (F.col("size") == 0)), "phrases-frequent")
