@@ -19,9 +19,11 @@ from typing import Optional, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aislekit.functions.replies import reply_is_usable
+from aislekit.functions.replies import parse_reply, reply_is_usable
 from aislekit.session import ship_package
+from aislekit.sources.sinks import table_exists
 
 
 class ModelClient(Protocol):
@@ -92,3 +94,66 @@ def infer_with_retry(
             yield out
 
     return inputs.mapInPandas(run, schema)
+
+
+LOG_SCHEMA = "review_id {id}, text_key long, attempt int, reply string, error string"
+
+
+class AttemptLog:
+    """Every call to a model with its reply, kept in a folder.
+
+    A task's calls are in the log as soon as the task ends, not only when the
+    whole job does. A run that was stopped is continued by starting it again:
+    only reviews whose task hadn't ended are asked again. Replies count for a
+    review while its id and text stay the same.
+    """
+
+    def __init__(self, path: str, id_type: str = "bigint") -> None:
+        self.path = path
+        self.schema = LOG_SCHEMA.format(id=id_type)
+
+    def read(self, spark) -> DataFrame:
+        """One row per review, text and attempt."""
+        if not table_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path).dropDuplicates(["review_id", "text_key", "attempt"])
+
+    def append(self, calls: DataFrame) -> None:
+        # With this commit algorithm a finished task's file is in place at once and stays if the job fails.
+        calls.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.path)
+
+
+def ask_with_log(
+    prompts: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    log: AttemptLog,
+    pass_columns: Sequence[str] = (),
+    max_attempts: int = 3,
+    task_rows: int = 500,
+) -> None:
+    """Ask the model about every row of ``prompts`` (``review_id, text_key,
+    prompt``) until a reply is usable, ``max_attempts`` times at most, and log
+    each call. Calls that are in the log already are not made again. A task
+    asks about ``task_rows`` reviews, which bounds what a lost one repeats."""
+    spark = prompts.sparkSession
+    ship_package(spark)
+    key = ["review_id", "text_key"]
+    prompts = prompts.select(*key, "prompt", *pass_columns).dropDuplicates(key)
+
+    for attempt in range(1, max_attempts + 1):
+
+        def ask(batches: Iterator[pd.DataFrame], attempt=attempt) -> Iterator[pd.DataFrame]:
+            client = client_factory()
+            for batch in batches:
+                try:
+                    replies, error = list(client.complete(batch, attempt)), None
+                except Exception as exc:  # a failed call counts as an attempt
+                    replies, error = [None] * len(batch), f"{type(exc).__name__}: {exc}"
+                yield batch[key].assign(attempt=attempt, reply=pd.Series(replies, dtype=object), error=error)
+
+        calls = log.read(spark)
+        settled = calls.where((F.col("attempt") == attempt) | parse_reply("reply")["ok"]).select(*key)
+        still_open = prompts.join(settled, key, "left_anti")
+        n = still_open.count()
+        if n:
+            log.append(still_open.repartition(-(-n // task_rows)).mapInPandas(ask, log.schema))

@@ -8,6 +8,8 @@ literals and the review text, evaluated in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,10 @@ def instructions() -> str:
     )
 
 
-def label_prompts(reviews: DataFrame, context: str, text_col: str = "text") -> DataFrame:
-    """One prompt per review."""
+def label_prompts(reviews: DataFrame, context: str, text_col: str = "text", keep: Sequence[str] = ("review_id",)) -> DataFrame:
+    """One prompt per review, beside the columns to ``keep``."""
     head = f"{context}\n\n{instructions()}\n\nОтзыв: "
     return reviews.select(
-        "review_id", F.concat(F.lit(head), F.col(text_col), F.lit("\nJSON:")).alias("prompt")
+        *keep, F.concat(F.lit(head), F.col(text_col), F.lit("\nJSON:")).alias("prompt")
     )
 

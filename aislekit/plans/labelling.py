@@ -12,11 +12,14 @@ The labelling run (``label_reviews``):
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from aislekit.operators import labels as L
+from aislekit.operators.inference import AttemptLog, ModelClient, ask_with_log
 from aislekit.operators.prompts import label_prompts, prompt_context
 from aislekit.operators.providers import PROVIDERS, request_body
 from aislekit.session import new_run_dir
@@ -151,6 +154,44 @@ def label_reviews_job(spark, base, out=None) -> DataFrame:
     )
 
 
+def label_with_model(
+    reviews: DataFrame,
+    labelled: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    out: str,
+    pass_columns: Sequence[str] = (),
+    max_attempts: int = 3,
+    task_rows: int = 500,
+) -> DataFrame:
+    """Label reviews (``review_id, text``, as the readers of review files give
+    them) by asking a language model.
+
+    Each review gets a prompt with the taxonomy and examples of the
+    ``labelled`` reviews, and is asked until a reply is usable. Every call is
+    kept in ``out/calls``: a run that was stopped is continued by running it
+    again with the same ``out``, without asking for settled reviews again.
+    Labelled reviews are written as JSON lines to ``out/labelled``, the others
+    to ``out/failed``. ``client_factory`` builds the model's client once per
+    task; ``pass_columns`` of ``reviews`` are handed to it with the prompts.
+    """
+    spark = reviews.sparkSession
+    tax = L.taxonomy(labelled)
+    reviews = reviews.withColumn("text_key", F.xxhash64("text"))
+    log = AttemptLog(f"{out}/calls", reviews.schema["review_id"].dataType.simpleString())
+    prompts = label_prompts(reviews, prompt_context(tax, L.few_shot_examples(labelled)), keep=("review_id", "text_key", *pass_columns))
+    ask_with_log(prompts, client_factory, log, pass_columns, max_attempts, task_rows)
+
+    calls = log.read(spark).join(reviews.select("review_id", "text_key").distinct(), ["review_id", "text_key"], "left_semi")
+    result = label_from_replies(reviews, calls, L.Taxonomy.collect(tax))
+    last_error = calls.groupBy("review_id").agg(F.max_by("error", "attempt").alias("call_error"))
+    result = result.join(last_error, "review_id", "left")
+    result = result.withColumn("error", F.when(F.col("status") == "failed", F.coalesce("call_error", "error"))).select(*LABEL_REVIEW_COLUMNS)
+    result.write.mode("overwrite").parquet(f"{out}/results")
+    final = spark.read.parquet(f"{out}/results")
+    write_label_outputs(final, out)
+    return final
+
+
 def label_stats_job(spark, base) -> DataFrame:
     result = label_reviews_job(spark, base)
     return L.label_stats(result.where(F.col("status") == "labelled"))

@@ -7,7 +7,7 @@ parsed whole); files are read in parallel, one task per file split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislekit.functions.replies import (
@@ -20,6 +20,7 @@ from aislekit.functions.replies import (
     strict_json,
 )
 from aislekit.functions.text import ustrip
+from aislekit.sources.supplier_files import CSV_READ_OPTIONS
 
 PARSED_BYTES = 16 << 20  # a whole JSON list up to this size always parses
 
@@ -33,12 +34,43 @@ def review_lines_clean(inbox: DataFrame) -> DataFrame:
     )
 
 
-def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Plain UTF-8 text files, one review per line, with file name and line number."""
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")
+def _with_places(scan: DataFrame) -> DataFrame:
+    """A scan of text files with each row's file and its number there, from 1.
+
+    Files are read in blocks; a block's rows follow each other in one task, so
+    the rows of the blocks before it and the place in its own give the number.
+    """
+    placed = scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    return lines.select("file_name", ustrip("line").alias("text")).where(F.col("text") != "")
+    blocks = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count("*").alias("held"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", (F.coalesce(F.sum("held").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(blocks, ["file_name", "block"]).withColumn("line_no", F.col("place") + F.col("shift")).drop("block", "place", "shift")
+
+
+def _review_id() -> Column:
+    """An id that stays the same while the line stays where it is."""
+    return F.xxhash64("file_name", "line_no")
+
+
+def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Plain UTF-8 text files, one review per non-blank line: ``review_id,
+    file_name, line_no, text``."""
+    lines = _with_places(spark.read.text(path)).withColumn("review_id", _review_id())
+    return review_lines_clean(lines.withColumnRenamed("value", "line"))
+
+
+def read_review_column(spark: SparkSession, path: str, text_col: str, id_col: str | None = None) -> DataFrame:
+    """Reviews from one column of CSV files with a header, one per non-blank
+    value: ``review_id, file_name, line_no, text``. ``line_no`` counts records.
+    Without an ``id_col``, ids are made from file and record number."""
+    rows = _with_places(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    review_id = F.col(f"`{id_col}`").cast("bigint") if id_col else _review_id()
+    return review_lines_clean(rows.select(review_id.alias("review_id"), "file_name", "line_no", F.col(f"`{text_col}`").alias("line")))
 
 
 def json_documents(spark: SparkSession, path: str, file_name_col: str | None = None) -> DataFrame:
