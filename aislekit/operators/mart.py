@@ -205,6 +205,26 @@ def active_users(orders: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def with_first_orders(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Mart rows with their first-order columns taken from the registry; a row
+    with orders but without a registry entry is its own first order."""
+    reg = registry.select(
+        *REGISTRY_KEYS,
+        F.col("first_order_dt").alias("_reg_dt"),
+        F.col("first_order_id_arr").alias("_reg_ids"),
+    )
+    rows = rows.join(reg, list(REGISTRY_KEYS), "left")
+    from_today = (F.size("order_arr") > 0) & F.col("_reg_dt").isNull()
+    return rows.withColumns(
+        {
+            "first_order_id_arr": F.when(from_today, F.col("order_arr")).otherwise(
+                F.coalesce(F.col("_reg_ids"), empty_string_array())
+            ),
+            "first_order_dt": F.when(from_today, F.col("event_date")).otherwise(F.col("_reg_dt")),
+        }
+    ).drop("_reg_dt", "_reg_ids")
+
+
 def mart_rows(
     orders: DataFrame,
     economics: DataFrame,
@@ -242,21 +262,7 @@ def mart_rows(
             registry = registry.join(users, "user_id", "left_semi")
             first_seen = first_seen.join(users, "user_id", "left_semi")
 
-    reg = registry.select(
-        *REGISTRY_KEYS,
-        F.col("first_order_dt").alias("_reg_dt"),
-        F.col("first_order_id_arr").alias("_reg_ids"),
-    )
-    rows = rows.join(reg, list(REGISTRY_KEYS), "left")
-    from_today = (F.size("order_arr") > 0) & F.col("_reg_dt").isNull()
-    rows = rows.withColumns(
-        {
-            "first_order_id_arr": F.when(from_today, F.col("order_arr")).otherwise(
-                F.coalesce(F.col("_reg_ids"), empty_string_array())
-            ),
-            "first_order_dt": F.when(from_today, F.col("event_date")).otherwise(F.col("_reg_dt")),
-        }
-    )
+    rows = with_first_orders(rows, registry)
     seen = first_seen.select("user_id", F.col("first_date").alias("min_date_overall"))
     rows = rows.join(seen, "user_id", "left")
     return rows.select(*mart_columns(opts))

@@ -74,6 +74,14 @@ def registry_increment(orders: DataFrame, known_keys: DataFrame, lo: dt.date, hi
     return first_orders(fresh).select(*REGISTRY_COLUMNS)
 
 
+def merged_first_orders(registry: DataFrame, more: DataFrame) -> DataFrame:
+    """The registry after ``more`` orders (``order_id, event_date`` and the
+    keys) that it hasn't seen: an earlier day replaces a key's first day, the
+    same day's orders join it, later ones change nothing."""
+    known = registry.select(*REGISTRY_KEYS, F.col("first_order_dt").alias("event_date"), F.explode("first_order_id_arr").alias("order_id"))
+    return first_orders(known.unionByName(more.select(*known.columns))).select(*REGISTRY_COLUMNS)
+
+
 def new_buyers_daily(registry: DataFrame) -> DataFrame:
     """New buyers and their first-day orders per day, service and delivery type."""
     return registry.groupBy("first_order_dt", "service_name", "delivery_type").agg(

@@ -212,10 +212,12 @@ def range_backfill(
 # --- Jobs over a folder of tables (defaults: the whole span of the data) -----
 
 
-def _span(inputs: MartInputs, lo: dt.date | None, hi: dt.date | None) -> tuple[dt.date, dt.date]:
+def day_span(inputs: MartInputs, lo: dt.date | None = None, hi: dt.date | None = None) -> tuple[dt.date, dt.date]:
+    """The given days; by default the first and last day of events and orders."""
     if lo is None or hi is None:
-        first, last = event_day_span(inputs.events)
-        lo, hi = lo or first, hi or last
+        spans = [event_day_span(inputs.events), event_day_span(inputs.orders.select(F.col("created_dt").alias("event_date")))]
+        lo = lo or min(first for first, _ in spans if first)
+        hi = hi or max(last for _, last in spans if last)
     return lo, hi
 
 
@@ -225,20 +227,20 @@ def _tables(spark: SparkSession, out: str | None, name: str) -> MartTables:
 
 def daily_mart_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     inputs = MartInputs.from_folder(spark, base)
-    lo, hi = _span(inputs, lo, hi)
+    lo, hi = day_span(inputs, lo, hi)
     return run_mart(spark, inputs, _tables(spark, out, "daily_mart"), lo, hi, M.DAILY)
 
 
 def daily_mart_user_launch_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     inputs = MartInputs.from_folder(spark, base)
-    lo, hi = _span(inputs, lo, hi)
+    lo, hi = day_span(inputs, lo, hi)
     tables = _tables(spark, out, "daily_mart_user_launch")
     return run_mart(spark, inputs, tables, lo, hi, M.DAILY_USER_LAUNCH, tables.daily_mart_user_launch)
 
 
 def store_mart_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     inputs = MartInputs.from_folder(spark, base)
-    lo, hi = _span(inputs, lo, hi)
+    lo, hi = day_span(inputs, lo, hi)
     return run_mart(spark, inputs, _tables(spark, out, "store_mart"), lo, hi, M.STORE)
 
 
@@ -252,7 +254,7 @@ def lookback_refresh_job(spark, base, ds=None, today=None, out=None) -> DataFram
 
 def range_backfill_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     inputs = MartInputs.from_folder(spark, base)
-    lo, hi = _span(inputs, lo, hi)
+    lo, hi = day_span(inputs, lo, hi)
     return range_backfill(spark, inputs, _tables(spark, out, "range_backfill"), lo, hi)
 
 
@@ -260,7 +262,7 @@ def partition_audit_job(spark, base, lo=None, hi=None, requested=None, out=None)
     """Write the daily mart for [lo, hi], then count rows of requested days
     (default: every day of the range, a repeat, and one day either side)."""
     inputs = MartInputs.from_folder(spark, base)
-    lo, hi = _span(inputs, lo, hi)
+    lo, hi = day_span(inputs, lo, hi)
     tables = _tables(spark, out, "partition_audit")
     run_mart(spark, inputs, tables, lo, hi, M.DAILY)
     if requested is None:
