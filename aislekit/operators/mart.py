@@ -234,12 +234,15 @@ def mart_rows(
     blocked_users: DataFrame | None,
     opts: MartOptions = DAILY,
     stores: DataFrame | None = None,
+    launches: DataFrame | None = None,
 ) -> DataFrame:
-    """All mart rows for the days present in the (already day-filtered) inputs."""
+    """All mart rows for the days present in the (already day-filtered) inputs.
+    ``launches`` are the events that set the launch flag of the user-day
+    variants, ``events`` by default."""
     store_ids = dark_store_ids(stores) if opts.store_level else None
     rows = combined_groups(orders, economics, events, opts, stores, store_ids)
     if opts.launch_scope == "user_day":
-        launches = user_day_launches(events, store_ids)
+        launches = user_day_launches(events if launches is None else launches, store_ids)
         rows = rows.join(launches, ["event_date", "user_id"], "left").withColumn(
             "app_launch_flg",
             F.when(F.col("has_events") & F.col("_launch").isNotNull(), 1).otherwise(0),

@@ -39,11 +39,16 @@ from aislekit.operators.registry import (
     registry_as_of,
     registry_increment,
 )
+from aislekit.operators.versions import compare_versions
 from aislekit.session import new_run_dir
 from aislekit.sources.sinks import overwrite_table, read_partitioned, replace_partitions, table_exists
 from aislekit.sources.tables import MartInputs, event_day_span, order_day_max
 
 
+# What tells mart rows apart; users with several first-seen dates have a row for each.
+MART_KEYS = (*M.JOIN_KEYS, "city", "min_date_overall")
+
+
 @dataclass(frozen=True)
 class MartTables:
     """Locations of the written delivery tables."""
@@ -152,6 +157,7 @@ def build_mart(
         inputs.blocked_users,
         opts,
         inputs.stores,
+        day_inputs.launches,
     )
     replace_partitions(rows, path, "event_date", day_range(lo, hi), sort_within=M.MART_SORT)
     return read_mart(spark, path, opts).where(between_days("event_date", lo, hi))
@@ -244,6 +250,24 @@ def store_mart_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     return run_mart(spark, inputs, _tables(spark, out, "store_mart"), lo, hi, M.STORE)
 
 
+def store_mart_money_by_store_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
+    """The dark-store mart with each store's own money, safe to add up."""
+    inputs = MartInputs.from_folder(spark, base)
+    lo, hi = day_span(inputs, lo, hi)
+    return run_mart(spark, inputs, _tables(spark, out, "store_mart_money"), lo, hi, replace(M.STORE, money_by_store=True))
+
+
+def mart_version_compare_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
+    """Write the mart with either meaning of the launch flag, and compare the
+    written tables day by day."""
+    inputs = MartInputs.from_folder(spark, base)
+    lo, hi = day_span(inputs, lo, hi)
+    tables = _tables(spark, out, "mart_versions")
+    old = run_mart(spark, inputs, tables, lo, hi, M.DAILY)
+    new = build_mart(spark, inputs, tables, lo, hi, M.DAILY_USER_LAUNCH, tables.daily_mart_user_launch)
+    return compare_versions(old, new, MART_KEYS)
+
+
 def lookback_refresh_job(spark, base, ds=None, today=None, out=None) -> DataFrame:
     inputs = MartInputs.from_folder(spark, base)
     if ds is None:
@@ -258,6 +282,15 @@ def range_backfill_job(spark, base, lo=None, hi=None, out=None) -> DataFrame:
     return range_backfill(spark, inputs, _tables(spark, out, "range_backfill"), lo, hi)
 
 
+def archive_backfill(
+    spark: SparkSession, archive: MartInputs, live_events: DataFrame, tables: MartTables, lo: dt.date, hi: dt.date
+) -> DataFrame:
+    """Rebuild registry and mart for [lo, hi] from archived events; launches are
+    those that the live events hold, from any service."""
+    inputs = replace(archive, launches=live_events)
+    return run_mart(spark, inputs, tables, lo, hi, M.DAILY_USER_LAUNCH, tables.daily_mart_user_launch)
+
+
 def partition_audit_job(spark, base, lo=None, hi=None, requested=None, out=None) -> DataFrame:
     """Write the daily mart for [lo, hi], then count rows of requested days
     (default: every day of the range, a repeat, and one day either side)."""

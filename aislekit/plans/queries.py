@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislekit.operators import eligibility, events, funnel, mart, orders, registry, reports
+from aislekit.operators import cohorts, eligibility, events, experiments, funnel, mart, orders, registry, reports, tracking
 from aislekit.sources.tables import MartInputs, event_day_span, read_table
 
 
@@ -84,3 +84,15 @@ def buyer_mix_daily_job(spark, base) -> DataFrame:
 
 def funnel_conversion_daily_job(spark, base) -> DataFrame:
     return funnel.funnel_conversion_daily(_events(spark, base))
+
+
+def ab_test_readout_job(spark, base) -> DataFrame:
+    return experiments.ab_test_readout(_events(spark, base), _orders(spark, base), read_table(spark, base, "blocked_users"))
+
+
+def buyer_retention_job(spark, base) -> DataFrame:
+    return cohorts.buyer_retention(_orders(spark, base))
+
+
+def purchase_tracking_job(spark, base) -> DataFrame:
+    return tracking.purchase_tracking(_events(spark, base), _orders(spark, base))

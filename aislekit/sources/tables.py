@@ -34,6 +34,7 @@ class MartInputs:
     first_seen: DataFrame
     blocked_users: DataFrame
     stores: DataFrame
+    launches: DataFrame | None = None  # events that tell who launched the app, where not ``events`` themselves
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str) -> "MartInputs":
@@ -63,6 +64,7 @@ class MartInputs:
             orders=self.orders.where(between_days("created_dt", lo, hi)),
             economics=self.economics.where(between_days("create_date", lo, hi)),
             events=self.events.where(between_days("event_date", lo, hi)),
+            launches=None if self.launches is None else self.launches.where(between_days("event_date", lo, hi)),
         )
 
 
