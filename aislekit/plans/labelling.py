@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from aislekit.operators import category_model as CM
 from aislekit.operators import labels as L
 from aislekit.operators.inference import AttemptLog, ModelClient, ask_with_log
 from aislekit.operators.prompts import label_prompts, prompt_context
@@ -192,6 +193,15 @@ def label_with_model(
     return final
 
 
+def category_model_job(spark, base, out=None) -> DataFrame:
+    """Learn categories from people's labels, then label the inbox with the
+    saved model. Its held-out accuracy is written to ``out/accuracy``."""
+    out = out or new_run_dir(spark, "review_category_model")
+    accuracy = CM.fit_and_save(read_table(spark, base, "labelled_reviews"), f"{out}/model")
+    spark.createDataFrame([accuracy]).write.mode("overwrite").json(f"{out}/accuracy")
+    return CM.categorise(review_lines_clean_job(spark, base), f"{out}/model")
+
+
 def label_stats_job(spark, base) -> DataFrame:
     result = label_reviews_job(spark, base)
     return L.label_stats(result.where(F.col("status") == "labelled"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislekit.operators import suppliers as S
 from aislekit.session import new_run_dir
+from aislekit.sources.report_folders import check_reports, resend_reports, write_reports
 from aislekit.sources.supplier_files import export_per_supplier, read_export, reconcile_export
 from aislekit.sources.tables import read_table
 
@@ -67,3 +68,18 @@ def export_reconciliation_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None
 def pivot_wide_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, value="cost_with_vat") -> DataFrame:
     """The summary sheet in wide form: one column per week of the month."""
     return S.supplier_pivot_wide(extract_job(spark, base, month, suppliers), value)
+
+
+def report_run_job(spark, base, month=S.DEFAULT_MONTH, suppliers=None, out=None) -> DataFrame:
+    """The month's reports in one run: a folder per supplier with data and
+    summary under ``out/reports``, then a check of what was written."""
+    out = out or new_run_dir(spark, "supplier_reports")
+    extract = extract_job(spark, base, month, suppliers)
+    write_reports(extract, f"{out}/reports")
+    return check_reports(extract, f"{out}/reports")
+
+
+def report_resend_job(spark, base, out, month=S.DEFAULT_MONTH, suppliers=None) -> DataFrame:
+    """After corrections, write only the reports under ``out/reports`` that
+    the sales have outdated."""
+    return resend_reports(extract_job(spark, base, month, suppliers), f"{out}/reports", new_run_dir(spark, "supplier_resend"))
