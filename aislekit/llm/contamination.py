@@ -18,7 +18,7 @@ from aislekit.llm.storage import written
 from aislekit.operators.joins import join_small
 
 WINDOW = 8  # words
-LEAST_WORDS = 4  # besides placeholders, for the template of an item shorter than a window
+LEAST_WORDS = 4  # that tell an item inside a longer text; besides placeholders, for the template of an item shorter than a window
 
 # Scripts written without spaces: each character is a word.
 UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
@@ -85,10 +85,12 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 def _document_windows(docs: DataFrame, sizes: Iterable[int]) -> DataFrame:
     """``doc_id, place, window`` for windows of these sizes. A plain window
-    that equals its template is given once."""
+    that equals its template is given once. A window of fewer than
+    ``LEAST_WORDS`` words must be all that the document holds."""
     def readings(size: int) -> Column:
         new = lambda templates: F.zip_with(templates, _windows(_plain, size), lambda t, p: F.when(t != p, p))
-        return _once(_windows(_template, size), lambda templates: F.array(templates, new(templates)))
+        both = _once(_windows(_template, size), lambda templates: F.array(templates, new(templates)))
+        return both if size >= LEAST_WORDS else F.when(F.size("words") == size, both).otherwise(F.array().cast("array<array<bigint>>"))
 
     rows = docs.select("doc_id", marked_words(F.col("text")).alias("words"))
     rows = rows.select("doc_id", F.explode(F.concat(*map(readings, sizes))).alias("windows"))
@@ -128,7 +130,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_cover: float = 0.3
 
     ``cover`` is the share of the item's windows found, ``least_cover`` or
     more; ``changed`` tells whether some were found only with other values.
-    Clean documents have no row. Null and empty texts hold nothing. An item
+    Clean documents have no row. Null and empty texts hold nothing. An item of
+    fewer than ``LEAST_WORDS`` words must be the whole document. An item
     shorter than a window must be there whole, and word for word if it has
     fewer than ``LEAST_WORDS`` words besides its values. Rows that repeat an
     id are one document. Further columns are ignored.

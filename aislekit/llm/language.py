@@ -82,16 +82,19 @@ def code_lengths(tree: ContextTree, keys: np.ndarray) -> np.ndarray:
 
 
 def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *(len(p) for p in parts[:-1])])
+    size = np.array([len(p) for p in parts])
+    ends = np.cumsum(size)
+    return _keys(np.frombuffer(b"".join(parts), np.uint8), ORDER), np.column_stack([ends - size + ORDER, ends])
 
 
-def _byte_blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bytes of consecutive texts, lower-cased in ASCII, and where each text
-    starts. A blank precedes each text."""
+def _key_blocks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of consecutive texts' bytes, lower-cased in ASCII, and where
+    each text starts and ends. ``ORDER`` blanks stand before each text, so that
+    no byte's context reaches into another text."""
     parts: list[bytes] = []
     held = 0
     for text in texts:
-        data = b" " + text.encode("utf-8", "replace").lower() if isinstance(text, str) else b" "
+        data = b" " * ORDER + (text.encode("utf-8", "replace").lower() if isinstance(text, str) else b"")
         if parts and held + len(data) > BLOCK_BYTES:
             yield _joined(parts)
             parts, held = [], 0
@@ -115,8 +118,8 @@ def train(docs: DataFrame, per_language: int = 400) -> dict[str, ContextTree]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, group in batch.groupby("lang"):
-                for raw, _ in _byte_blocks(group["text"].tolist()):
-                    grams, n = np.unique(_keys(raw, ORDER), return_counts=True)
+                for keys, spans in _key_blocks(group["text"].tolist()):
+                    grams, n = np.unique(np.concatenate([keys[lo:hi] for lo, hi in spans]), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
     counted = labelled.where(chosen).select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
@@ -141,12 +144,13 @@ def identify(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFrame:
         for batch in batches:
             best = np.full(len(batch), len(names) - 1)
             share = np.zeros(len(batch))
-            readable = batch["text"].notna().to_numpy() & (len(names) > 1)
+            readable = (batch["text"].notna() & (len(names) > 1)).to_numpy()
             lengths = []
-            for raw, starts in _byte_blocks(batch["text"][readable]):
-                keys, place = np.unique(_keys(raw, ORDER), return_inverse=True)
-                size = np.diff([*starts, len(raw)])
-                lengths.append(np.stack([np.add.reduceat(code_lengths(t, keys)[place], starts) / size for t in known.value], axis=1))
+            for keys, spans in _key_blocks(batch["text"][readable]):
+                keys, place = np.unique(keys, return_inverse=True)
+                size = spans[:, 1] - spans[:, 0]
+                total = lambda bits: np.add.reduceat(bits, spans.ravel()[:-1])[::2]  # every other span lies between texts
+                lengths.append(np.stack([total(code_lengths(t, keys)[place]) / size for t in known.value], axis=1))
             if lengths:
                 bits = np.concatenate(lengths)
                 best[readable] = bits.argmin(axis=1)

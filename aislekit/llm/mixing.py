@@ -22,7 +22,7 @@ from aislekit.session import ship_package
 
 DOMAINS = ("good", "poor", "toxic")
 WORD_FEATURES = 1 << 16
-HEADROOM = 0.05  # by which the main domain's target exceeds its tokens, so that its documents reach the highest rate
+HEADROOM = 0.01  # by which the scarcest domain's target exceeds its tokens, so that its documents reach the highest rate
 
 
 def labelled_domain() -> Column:
@@ -95,13 +95,15 @@ def domain_tokens(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
 def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float = 1.0, steps: int = 30, close: float = 0.002) -> Column:
     """The rate of every row of ``domain_tokens`` as a column expression.
 
-    The corpus's total is set so that the domain of the largest weight is used
-    whole. Each step moves the rates against the gaps to the targets and puts
-    them back between 0 and ``most_rate``; it ends when a step changes the
-    totals by less than the share ``close``.
+    The corpus is made as large as the scarcest domain allows at the highest
+    rate, given its weight. Each step moves the rates against the gaps to the
+    targets and puts them back between 0 and ``most_rate``; it ends when a step
+    changes the totals by less than the share ``close`` and that size is met.
     """
     p = [F.col(f"p{k}") for k in range(len(DOMAINS))]
     goal = np.array([weights.get(d, 0.0) for d in DOMAINS], float)
+    if set(weights) - set(DOMAINS) or goal.min() < 0 or not goal.any():
+        raise ValueError(f"weights must be for {', '.join(DOMAINS)}, none negative and one positive at least")
     goal /= goal.sum()
     pairs = [(j, k) for j in range(len(p)) for k in range(j, len(p))]
     first = members.agg(*[F.sum(F.col("n_tokens") * p[j] * p[k]) for j, k in pairs], *[F.sum(F.col("n_tokens") * q) for q in p]).first()
@@ -111,7 +113,8 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float
     for (j, k), value in zip(pairs, first):
         curve[j, k] = curve[k, j] = value
     totals = np.array(first[len(pairs) :], float)
-    target = goal * totals[goal.argmax()] * (1 + HEADROOM) / goal.max()
+    wanted = goal > 0
+    target = goal * (most_rate * totals[wanted] / goal[wanted]).min() * (1 + HEADROOM)
     inverse = np.linalg.inv(curve + 1e-6 * np.trace(curve) * np.eye(len(p)))
     rate = F.lit(1.0)
     for _ in range(steps):
@@ -119,7 +122,11 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float
         rate = F.greatest(F.lit(0.0), F.least(F.lit(float(most_rate)), rate - sum((q * float(m) for q, m in zip(p, move)), F.lit(0.0))))
         before, totals = totals, np.array(members.agg(*[F.sum(F.col("n_tokens") * rate * q) for q in p]).first(), float)
         if np.abs(totals - before).sum() < close * target.sum():
-            break
+            # Documents that are used less also add less to the scarcest domain.
+            reached = goal * (totals[wanted] / goal[wanted]).min() * (1 + HEADROOM)
+            if reached.sum() > (1 - close) * target.sum():
+                break
+            target = reached
     return rate
 
 

@@ -23,7 +23,7 @@ from aislekit.session import ship_package
 BLANKS = re.compile(r"\s+")
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea input dialog menu iframe object svg canvas".split())
+DROPPED = frozenset("head title script style noscript template nav footer aside button select textarea input dialog menu iframe object svg canvas".split())
 # Words in class, id or role that mark a region as not part of the article.
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?|banner|cookies?|consent|notices?|newsletter|subscribe|popup|modal|sidebar|menu|nav|navbar|navigation"
@@ -42,7 +42,8 @@ COPY_SHARE = 0.9  # pages that share more than this are copies, which tell nothi
 class _Lines(HTMLParser):
     """Collects ``(region, text)`` lines. An end tag closes everything opened
     since its start tag; one without a start tag is ignored. A region dropped
-    by its name is kept after all when an article begins inside it."""
+    by its name is kept after all when an article begins inside it, and so is a
+    form, which may also hold the page's main heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -50,8 +51,13 @@ class _Lines(HTMLParser):
         self.words: list[str] = []
         self.open: list[tuple[str, int, tuple[int, ...]]] = []
         self.n_named = 0
+        self.forms: set[int] = set()
         self.kept: set[int] = set()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` up to its end, whatever it holds."""
+        return self.parse_bogus_comment(i)
+
     @property
     def region(self) -> int:
         return self.open[-1][1] if self.open else OPEN
@@ -69,6 +75,10 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs) -> None:
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower() if attrs else ""
         region, named = self.region, self.named
+        if region == BOILERPLATE and tag in ("article", "main") and next(t for t, r, _ in self.open if r == BOILERPLATE) in ("nav", "header"):
+            region = OPEN  # their end tag is missing, no article stands in them
+        if tag == "h1":  # whole pages may stand in a form
+            self.kept |= self.forms.intersection(named)
         if region != BOILERPLATE:
             in_article = region in (ARTICLE, COMPARED)
             if tag in DROPPED or (tag == "header" and not in_article):
@@ -76,6 +86,10 @@ class _Lines(HTMLParser):
             elif tag in ("article", "main"):
                 region = ARTICLE
                 self.kept.update(named)
+            elif tag == "form":
+                self.n_named += 1
+                self.forms.add(self.n_named)
+                named = (*named, self.n_named)
             elif names and tag not in ("html", "body") and DROPPED_NAMES.search(names):
                 if in_article and not DROPPED_IN_ARTICLE.search(names):
                     region = COMPARED
@@ -115,7 +129,11 @@ class _Lines(HTMLParser):
 def page_lines(html: str | None) -> list[tuple[int, str]]:
     """The page's blocks in order, each with its region."""
     parser = _Lines()
-    parser.feed(html or "")
+    html = html or ""
+    comment = html.rfind("<!--")
+    if comment >= 0 and html.find("-->", comment) < 0:  # without an end, it lasts to the end of the page
+        html = html[:comment]
+    parser.feed(html)
     parser.close()
     parser.end_line()
     return [(region, text) for region, text, named in parser.lines if region != BOILERPLATE and parser.kept.issuperset(named)]

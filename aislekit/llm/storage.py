@@ -28,4 +28,4 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     total = df.select(key).count()
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    return df.where(F.xxhash64(F.lit("sample"), key) < (rows << 64) // total - (1 << 63))  # evenly over all 64-bit numbers

@@ -46,3 +46,9 @@ def test_repeated_rows_long_texts_and_empty_tables(spark):
     assert (1, 1) in got and len(got) <= 2
     assert found(spark, []) == {}
     assert found(spark, [(1, ITEM)], [(None, None)]) == {}
+
+
+def test_items_of_a_few_words_mark_no_longer_text(spark):
+    items = ((1, "Yes."), (2, None), (3, "What colour is the sky?"))
+    docs = [(1, "He said yes and then went home"), (2, "Asked: what colour is the sky?"), (3, "YES"), (4, "yes yes")]
+    assert set(found(spark, docs, items)) == {(2, 3), (3, 1)}
