@@ -22,6 +22,7 @@ from aislekit.operators.joins import join_small
 from aislekit.session import ship_package
 
 BLOCK_BYTES = 8 << 20  # texts whose runs are counted at once; a longer text is a block of its own
+READ_BYTES = 2 << 20  # the same when their frequent runs are read, which takes more memory
 FILTER_BITS = 27  # the filter of frequent fingerprints has 2^27 bits, 16 MB, for a corpus of any size
 TOP_PARTS = 64  # in which each language's best phrases are found before they are ranked
 
@@ -75,7 +76,7 @@ class Block:
             yield size, starts, ends, (prints ^ (prints >> np.uint64(32))) & np.uint64(2**bits - 1)
 
 
-def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Block]]:
+def _by_language(batches: Iterator[pd.DataFrame], block_bytes: int) -> Iterator[tuple[str, Block]]:
     held: dict[str, list[np.ndarray]] = {}
     size = 0
     for batch in batches:
@@ -83,7 +84,7 @@ def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Block]]
             part = tidied(text)
             held.setdefault(lang, []).append(part)
             size += len(part)
-            if size > BLOCK_BYTES:
+            if size > block_bytes:
                 yield from ((k, Block(texts)) for k, texts in held.items())
                 held, size = {}, 0
     yield from ((k, Block(texts)) for k, texts in held.items())
@@ -94,7 +95,7 @@ def frequent_fingerprints(docs: DataFrame, most_words: int, least: int, bits: in
     words have ``least`` times or more together."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, block in _by_language(batches):
+        for _, block in _by_language(batches, BLOCK_BYTES):
             for _, _, _, prints in block.fingerprints(most_words, bits):
                 known, n = np.unique(prints, return_counts=True)
                 yield pd.DataFrame({"print": known.view(np.int64), "n": n})
@@ -121,7 +122,7 @@ def frequent_runs(docs: DataFrame, most_words: int, least: int, bits: int = 64)
     frequent = docs.sparkSession.sparkContext.broadcast(_filter(frequent_fingerprints(docs, most_words, least, bits)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, block in _by_language(batches):
+        for lang, block in _by_language(batches, READ_BYTES):
             yield pd.DataFrame({"lang": [lang], "size": 0, "phrase": "", "n": len(block.starts)})
             raw = block.raw.tobytes()
             for size, starts, ends, prints in block.fingerprints(most_words, bits):
