@@ -5,7 +5,9 @@ The taxonomy is an aggregate over labels, so its size is bounded by the
 label vocabulary, not by the number of reviews. ``Taxonomy.collect`` brings
 it to the driver behind an explicit size check and the validation rules
 inline it as literal arrays, which keeps per-reply matching (including the
-substring match of unknown tags) inside JVM expressions with no join.
+substring match of unknown tags) inside JVM expressions with no join. Beyond
+a few thousand tags, replies are joined with the table of tags instead, with
+the same results.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.replies import parse_reply
 from aislekit.functions.rules import first_match
 from aislekit.functions.text import shorten
+from aislekit.operators.joins import fits_broadcast
 
 KINDS = ("category", "subcategory", "tag")
 
@@ -101,22 +104,30 @@ def few_shot_examples(labelled: DataFrame, n: int = 3, width: int = 200) -> Data
 
 @dataclass(frozen=True)
 class Taxonomy:
-    """Label lists in rank order, small enough to inline into expressions."""
+    """Label lists in rank order, small enough to inline into expressions. A
+    longer list of tags stays a table (``label, rank``) and is joined instead."""
 
     categories: tuple[str, ...]
     subcategories: tuple[str, ...]
     tags: tuple[str, ...]
+    tag_table: DataFrame | None = None
 
     @classmethod
-    def collect(cls, tax: DataFrame, max_labels: int = 50_000) -> "Taxonomy":
-        rows = tax.select("kind", "label", "rank").limit(max_labels + 1).collect()
+    def collect(cls, tax: DataFrame, max_labels: int = 50_000, inline_tags: int = 5_000) -> "Taxonomy":
+        labels = tax.select("kind", "label", "rank")
+        tag_table = labels.where("kind = 'tag'").select("label", "rank")
+        if fits_broadcast(tag_table, inline_tags):
+            tag_table = None
+        else:
+            labels = labels.where("kind <> 'tag'")
+        rows = labels.limit(max_labels + 1).collect()
         if len(rows) > max_labels:
-            raise ValueError(f"taxonomy has more than {max_labels} labels; too large to inline")
+            raise ValueError(f"more than {max_labels} categories and subcategories; too many to inline")
         by_kind: dict[str, list[tuple[int, str]]] = {k: [] for k in KINDS}
         for r in rows:
             by_kind[r["kind"]].append((r["rank"], r["label"]))
         ordered = {k: tuple(label for _, label in sorted(v)) for k, v in by_kind.items()}
-        return cls(ordered["category"], ordered["subcategory"], ordered["tag"])
+        return cls(ordered["category"], ordered["subcategory"], ordered["tag"], tag_table)
 
     @property
     def top_subcategory(self) -> str:
@@ -220,14 +231,61 @@ def repair_tag(tag: Column, tax: Taxonomy) -> Column:
     )
 
 
+# --- Tags of a large taxonomy -----------------------------------------------------
+
+GRAM = 5  # characters by which tags meet
+
+
+def _pieces(text: str) -> Column:
+    """All distinct substrings of up to ``GRAM`` characters."""
+    starts = lambda size: F.sequence(F.lit(1), F.length(text) - size + 1)
+    of_size = lambda size: F.when(F.length(text) >= size, F.transform(starts(size), lambda i: F.substring(F.col(text), i, F.lit(size))))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(*[of_size(size) for size in range(1, GRAM + 1)]))))
+
+
+def similar_tags(tags: DataFrame, known: DataFrame) -> DataFrame:
+    """``tag, repaired`` for every distinct ``tag`` that ``repair_tag`` would
+    replace by a known one (``label, rank``).
+
+    If one tag holds another, it also holds the other's first characters. Those
+    are the join key, so a tag meets only known ones that are likely to match.
+    """
+    a = tags.where("tag <> ''").distinct().withColumn("low", F.lower("tag"))
+    b = known.withColumn("known_low", F.lower("label"))
+    start = lambda text: F.substring(text, 1, GRAM).alias("piece")
+    holds = a.select("*", F.explode(_pieces("low")).alias("piece")).join(b.select("*", start("known_low")), "piece").where(F.col("low").contains(F.col("known_low")))
+    held = a.select("*", start("low")).join(b.select("*", F.explode(_pieces("known_low")).alias("piece")), "piece").where(F.col("known_low").contains(F.col("low")))
+    return holds.unionByName(held).groupBy("tag").agg(F.min_by("label", "rank").alias("repaired"))
+
+
+def with_known_tags(rows: DataFrame, known: DataFrame, repair: bool) -> DataFrame:
+    """``rows`` with only known elements in their array ``tags``, in their
+    order; unknown ones are repaired first if asked for."""
+    elements = rows.withColumn("_row", F.monotonically_increasing_id()).select("*", F.posexplode_outer("tags").alias("_pos", "tag"))
+    names = known.select(F.col("label").alias("tag"), F.col("label").alias("repaired"))
+    if repair:
+        unknown = rows.select(F.explode("tags").alias("tag")).distinct().join(names, "tag", "left_anti")
+        names = names.unionByName(similar_tags(unknown, known))
+    found = F.when(F.col("repaired").isNotNull(), F.struct("_pos", "repaired"))
+    others = [F.first(c).alias(c) for c in rows.columns if c != "tags"]
+    grouped = elements.join(names, "tag", "left").groupBy("_row").agg(*others, F.array_sort(F.collect_list(found)).alias("tags"))
+    return grouped.withColumn("tags", F.col("tags.repaired")).select(*rows.columns)
+
+
 # --- Presets --------------------------------------------------------------------
 
 LABEL_COLUMNS = ("review_id", "attempt", "ok", "category", "subcategory", "tags")
 
 
-def _finish(replies: DataFrame, parsed: Column, category: Column, subcategory: Column, tags: Column) -> DataFrame:
+def _finish(
+    replies: DataFrame, parsed: Column, category: Column, subcategory: Column, tags: Column, tax: Taxonomy | None = None, repair: bool = False
+) -> DataFrame:
     ok = F.col("_p.ok")
-    return replies.withColumn("_p", parsed).select(
+    rows = replies.withColumn("_p", parsed)
+    if tax is not None and tax.tag_table is not None:
+        rows = with_known_tags(rows.select("review_id", "attempt", "_p", F.col("_p.tags").alias("tags")), tax.tag_table, repair)
+        rows = rows.withColumn("_p", F.col("_p").withField("tags", F.col("tags")))
+    return rows.select(
         "review_id",
         "attempt",
         ok.alias("ok"),
@@ -257,9 +315,9 @@ def repair_basic(replies: DataFrame, tax: Taxonomy) -> DataFrame:
     subcategory = F.when(F.array_contains(subs, p.subcategory), p.subcategory).otherwise(
         F.when(category == GENERAL, F.lit(POSITIVE_GENERAL)).otherwise(F.lit(tax.top_subcategory))
     )
-    kept = F.filter(p.tags, lambda t: F.array_contains(tags, t))
+    kept = p.tags if tax.tag_table is not None else F.filter(p.tags, lambda t: F.array_contains(tags, t))
     parsed = parse_reply("reply", "outer", trim_labels=False, trim_tags=False)
-    return _finish(replies, parsed, category, subcategory, _with_default(kept, BASIC_DEFAULT_TAG))
+    return _finish(replies, parsed, category, subcategory, _with_default(kept, BASIC_DEFAULT_TAG), tax)
 
 
 def repair_notebook(replies: DataFrame, tax: Taxonomy, tag_cap: int = 4) -> DataFrame:
@@ -269,9 +327,9 @@ def repair_notebook(replies: DataFrame, tax: Taxonomy, tag_cap: int = 4) -> Data
     cats, subs, tags = (Taxonomy.literal(x) for x in (tax.categories, tax.subcategories, tax.tags))
     category = F.when(F.array_contains(cats, p.category), p.category).otherwise(F.lit(GENERAL))
     subcategory = F.when(F.array_contains(subs, p.subcategory), p.subcategory).otherwise(F.lit(POSITIVE_GENERAL))
-    kept = F.slice(F.filter(p.tags, lambda t: F.array_contains(tags, t)), 1, tag_cap)
+    kept = p.tags if tax.tag_table is not None else F.filter(p.tags, lambda t: F.array_contains(tags, t))
     parsed = parse_reply("reply", "outer", trim_labels=True, trim_tags=False)
-    return _finish(replies, parsed, category, subcategory, _with_default(kept, BASIC_DEFAULT_TAG))
+    return _finish(replies, parsed, category, subcategory, _with_default(F.slice(kept, 1, tag_cap), BASIC_DEFAULT_TAG), tax)
 
 
 def default_tag(category: Column) -> Column:
@@ -284,9 +342,9 @@ def repair_advanced(replies: DataFrame, tax: Taxonomy, tag_cap: int = 5) -> Data
     p = F.col("_p")
     category = repair_category(p.category, tax)
     subcategory = repair_subcategory(p.subcategory, category, tax)
-    tags = F.array_compact(F.transform(p.tags, lambda t: repair_tag(t, tax)))
+    tags = p.tags if tax.tag_table is not None else F.array_compact(F.transform(p.tags, lambda t: repair_tag(t, tax)))
     tags = F.slice(_with_default(tags, default_tag(category)), 1, tag_cap)
-    return _finish(replies, parse_reply("reply", "objects"), category, subcategory, tags)
+    return _finish(replies, parse_reply("reply", "objects"), category, subcategory, tags, tax, repair=True)
 
 
 def category_repairs(parsed: DataFrame, tax: Taxonomy) -> DataFrame:
