@@ -31,6 +31,7 @@ from aislekit.functions.rules import between_days, day_range
 from aislekit.operators import mart as M
 from aislekit.operators.checks import mart_input_checks, partition_audit
 from aislekit.operators.eligibility import FLAG_COLUMNS
+from aislekit.operators.joins import fits_broadcast
 from aislekit.operators.registry import (
     REGISTRY_COLUMNS,
     REGISTRY_SCHEMA,
@@ -135,6 +136,15 @@ def refresh_registry(
 # --- Marts ------------------------------------------------------------------
 
 
+def run_users(spark: SparkSession, day_inputs: MartInputs) -> DataFrame | None:
+    """The users of a short run, found and written once for all its marts and
+    marked for broadcast; None when they are too many for that."""
+    path = new_run_dir(spark, "active_users")
+    M.active_users(day_inputs.orders, day_inputs.events).write.parquet(path)
+    users = spark.read.schema("user_id string").parquet(path)
+    return F.broadcast(users) if fits_broadcast(users) else None
+
+
 def build_mart(
     spark: SparkSession,
     inputs: MartInputs,
@@ -143,17 +153,21 @@ def build_mart(
     hi: dt.date,
     opts: M.MartOptions = M.DAILY,
     path: str | None = None,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild mart days [lo, hi] from the registry as it stands, replacing
-    those partitions; returns the rows read back."""
+    those partitions; returns the rows read back. With the run's ``users``,
+    registry and first-seen dates are narrowed to them during their scans, so
+    that a short run doesn't shuffle the whole tables."""
     path = path or (tables.store_mart if opts.store_level else tables.daily_mart)
     day_inputs = inputs.days(lo, hi)
+    own = lambda table: table if users is None else table.join(users, "user_id", "left_semi")
     rows = M.mart_rows(
         day_inputs.orders,
         day_inputs.economics,
         day_inputs.events,
-        registry_as_of(read_registry(spark, tables), hi),
-        inputs.first_seen,
+        registry_as_of(own(read_registry(spark, tables)), hi),
+        own(inputs.first_seen),
         inputs.blocked_users,
         opts,
         inputs.stores,
@@ -203,8 +217,9 @@ def lookback_refresh(
     days = refresh_days(ds, today, lookback)
     lo, hi = days[0], days[-1]
     refresh_registry(spark, visible, tables, lo, hi)
-    daily = build_mart(spark, visible, tables, lo, hi, replace(M.DAILY, reduce_lookups=True), tables.daily_mart)
-    build_mart(spark, visible, tables, lo, hi, replace(M.STORE, reduce_lookups=True), tables.store_mart)
+    users = run_users(spark, visible.days(lo, hi))
+    daily = build_mart(spark, visible, tables, lo, hi, M.DAILY, tables.daily_mart, users)
+    build_mart(spark, visible, tables, lo, hi, M.STORE, tables.store_mart, users)
     return daily
 
 
