@@ -22,6 +22,7 @@ from aislekit.session import ship_package
 
 DOMAINS = ("good", "poor", "toxic")
 WORD_FEATURES = 1 << 16
+MAIN_HEADROOM = 0.05  # the same where the main domain sets the size
 HEADROOM = 0.01  # by which the scarcest domain's target exceeds its tokens, so that its documents reach the highest rate
 
 
@@ -92,11 +93,13 @@ def domain_tokens(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, {columns}")
 
 
-def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float = 1.0, steps: int = 30, close: float = 0.002) -> Column:
+def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float = 1.0, main_whole: bool = False, steps: int = 30, close: float = 0.002) -> Column:
     """The rate of every row of ``domain_tokens`` as a column expression.
 
     The corpus is made as large as the scarcest domain allows at the highest
-    rate, given its weight. Each step moves the rates against the gaps to the
+    rate, given its weight. With ``main_whole`` it is made so large that the
+    domain of the largest weight is used whole, and scarcer ones fall short of
+    their weights: for a corpus that must not shrink. Each step moves the rates against the gaps to the
     targets and puts them back between 0 and ``most_rate``; it ends when a step
     changes the totals by less than the share ``close`` and that size is met.
     """
@@ -114,7 +117,10 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float
         curve[j, k] = curve[k, j] = value
     totals = np.array(first[len(pairs) :], float)
     wanted = goal > 0
-    target = goal * (most_rate * totals[wanted] / goal[wanted]).min() * (1 + HEADROOM)
+    if main_whole:
+        target = goal * most_rate * totals[goal.argmax()] * (1 + MAIN_HEADROOM) / goal.max()
+    else:
+        target = goal * (most_rate * totals[wanted] / goal[wanted]).min() * (1 + HEADROOM)
     inverse = np.linalg.inv(curve + 1e-6 * np.trace(curve) * np.eye(len(p)))
     rate = F.lit(1.0)
     for _ in range(steps):
@@ -124,24 +130,24 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], most_rate: float
         if np.abs(totals - before).sum() < close * target.sum():
             # Documents that are used less also add less to the scarcest domain.
             reached = goal * (totals[wanted] / goal[wanted]).min() * (1 + HEADROOM)
-            if reached.sum() > (1 - close) * target.sum():
+            if main_whole or reached.sum() > (1 - close) * target.sum():
                 break
             target = reached
     return rate
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], most_rate: float = 1.0) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float], most_rate: float = 1.0, main_whole: bool = False) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_tokens``, a probability per domain
     (``p_good``, ...), ``rate`` and ``copies``, how often to use the document.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so that
-    totals are kept. Null and empty texts have no tokens and take the rate of
+    totals are kept; ``main_whole`` is explained at ``fit_rates``. Null and empty texts have no tokens and take the rate of
     their probabilities. Without labels of two domains there is nothing to
     tell apart, and all rates are 1. Further columns are ignored.
     """
     classifier = fit_domains(docs, labels)
     members = written(domain_tokens(docs, classifier), "mixing-members")
-    rate = F.lit(1.0) if classifier is None else fit_rates(members, weights, most_rate)
+    rate = F.lit(1.0) if classifier is None else fit_rates(members, weights, most_rate, main_whole)
     chance = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     named = [F.col(f"p{k}").alias(f"p_{d}") for k, d in enumerate(DOMAINS)]
     return members.withColumn("rate", rate).select("doc_id", "n_tokens", *named, "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
