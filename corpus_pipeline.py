@@ -34,8 +34,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use each document at the rate that brings the domains to their weights."""
-    mixed = mixing.mix(docs, read_table(spark, sf_dir, "labels"), DOMAIN_WEIGHTS)
+    """Use each document at the rate that brings the domains to their weights.
+    Earlier stages leave few poor documents; good ones aren't dropped for that."""
+    mixed = mixing.mix(docs, read_table(spark, sf_dir, "labels"), DOMAIN_WEIGHTS, main_whole=True)
     return without(docs, written(mixed.where("copies = 0"), "left-out"))
 
 
