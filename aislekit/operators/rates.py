@@ -4,8 +4,8 @@ intercept, its summary, and a regression forest with k-fold validation.
 Features are counts of the comma-separated tokens of ``glyph_ids`` (split at
 every comma, untrimmed: ' 3' and '3' are different tokens). Counting happens
 per row with array functions, so encoding needs no shuffle. The vocabulary
-is the distinct token set, brought to the driver; MLlib fits the models from
-the distributed feature vectors.
+is the distinct token set, brought to the driver; MLlib fits the logit from
+the distributed feature vectors, ``forest`` grows the trees.
 
 The logit is a binomial GLM (fractional labels in [0, 1] are allowed), fitted
 by IRLS. Three checks make sure the maximiser exists and is unique, and name
@@ -25,14 +25,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+from aislekit.operators.forest import grown_trees
 
 FEATURE_PREFIX = "g"
 LABEL = "win_rate"
@@ -231,39 +232,25 @@ def logit_summary(spark: SparkSession, fit: LogitFit, samples: DataFrame) -> Dat
 # --- Forest ---------------------------------------------------------------------
 
 
-def forest(num_trees: int = 100, max_depth: int = 30, seed: int = 42, max_memory_mb: int = 1024) -> RandomForestRegressor:
-    """The forest as the model notebook configures it: 100 trees, every
-    feature at each split, grown as deep as Spark allows (30 levels).
-
-    Trees grow level by level, one pass over the data per group of nodes;
-    a larger node-statistics budget and cached node ids keep the number of
-    passes low for deep trees."""
-    return RandomForestRegressor(
-        numTrees=num_trees,
-        featureSubsetStrategy="all",
-        maxDepth=max_depth,
-        minInstancesPerNode=1,
-        maxMemoryInMB=max_memory_mb,
-        cacheNodeIds=True,
-        seed=seed,
-        labelCol=LABEL,
-        featuresCol="features",
+def forest_samples(samples: DataFrame, fold: Column) -> DataFrame:
+    """Samples as the forest takes them: a bag of tokens, a fold, a rate and a hash of the id."""
+    bag = F.array_join(F.array_sort("tokens"), ",")
+    return with_tokens(samples).select(
+        bag.alias("bag"), fold.cast("bigint").alias("fold"), F.col(LABEL).cast("double").alias("rate"), F.xxhash64("sample_id").alias("key")
     )
 
 
-def encoded_samples(samples: DataFrame) -> tuple[DataFrame, list[str]]:
-    data = with_tokens(samples)
-    vocab = vocabulary(data)
-    return encoder(vocab).transform(data), feature_names(vocab)
-
-
-def fit_forest(spark: SparkSession, samples: DataFrame, **kw) -> DataFrame:
-    """Feature importances of the forest, ranked."""
-    encoded, names = encoded_samples(samples)
-    model = forest(**kw).fit(encoded)
-    imp = model.featureImportances.toArray()
-    order = sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))
-    rows = [(names[i], float(imp[i]), rank + 1) for rank, i in enumerate(order)]
+def fit_forest(spark: SparkSession, samples: DataFrame, num_trees: int = 100, max_depth: int | None = None, seed: int = 42) -> DataFrame:
+    """Feature importances of the forest as the model notebook configures it
+    (100 trees, every feature at each split, unlimited depth), ranked."""
+    grown = grown_trees(forest_samples(samples, F.lit(0)), [-1], num_trees, seed, max_depth)
+    gains = grown.where("token is not null").groupBy("tree", "token").agg(F.sum("value").alias("gain"))
+    share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
+    shares = {r["token"]: r["share"] for r in gains.select("token", share.alias("share")).groupBy("token").agg(F.sum("share").alias("share")).collect()}
+    total = sum(shares.values()) or 1.0
+    importance = {FEATURE_PREFIX + t: shares.get(t, 0.0) / total for t in vocabulary(with_tokens(samples))}
+    ranked = sorted(importance, key=lambda name: (-importance[name], name))
+    rows = [(name, importance[name], rank + 1) for rank, name in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
@@ -273,37 +260,22 @@ def fold_column(k: int, key: str = "sample_id"):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(k)).cast("int")
 
 
-def cross_validate_forest(spark: SparkSession, samples: DataFrame, k: int = 5, parallelism: int | None = None, **kw) -> DataFrame:
-    """R² on each held-out fold of a forest fitted on the other folds.
-
-    Folds are fitted concurrently from driver threads (Spark schedules their
-    jobs side by side), as ``CrossValidator`` does with ``parallelism``."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    encoded, _ = encoded_samples(samples)
-    data = encoded.withColumn("fold", fold_column(k)).select("fold", "features", LABEL).cache()
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="r2")
-
-    def one(fold: int):
-        train = data.where(F.col("fold") != fold)
-        test = data.where(F.col("fold") == fold)
-        model = forest(**kw).fit(train)
-        return (fold + 1, train.count(), test.count(), float(evaluator.evaluate(model.transform(test))))
-
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism or k) as pool:
-            rows = list(pool.map(one, range(k)))
-    finally:
-        data.unpersist()
-    schema = StructType(
-        [
-            StructField("fold", IntegerType()),
-            StructField("n_train", LongType()),
-            StructField("n_test", LongType()),
-            StructField("r2", DoubleType()),
-        ]
+def cross_validate_forest(
+    spark: SparkSession, samples: DataFrame, k: int = 5, num_trees: int = 100, max_depth: int | None = None, seed: int = 42
+) -> DataFrame:
+    """R² on each held-out fold of a forest fitted on the other folds."""
+    data = forest_samples(samples, fold_column(k))
+    grown = grown_trees(data, list(range(k)), num_trees, seed, max_depth)
+    predicted = grown.where("bag is not null").groupBy("fold", "bag").agg(F.avg("value").alias("p"))
+    rate, p = F.col("rate"), F.col("p")
+    folds = data.join(predicted, ["fold", "bag"], "left").groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_test"), F.sum((rate - p) ** 2).alias("error"), (F.var_pop(rate) * F.count(rate)).alias("spread")
     )
-    return spark.createDataFrame(rows, schema)
+    found = folds.collect()
+    n = sum(r["n_test"] for r in found)
+    r2 = lambda r: 1 - r["error"] / r["spread"] if r["spread"] and r["error"] is not None else math.nan
+    rows = [(r["fold"] + 1, n - r["n_test"], r["n_test"], r2(r)) for r in sorted(found)]
+    return spark.createDataFrame(rows, "fold int, n_train long, n_test long, r2 double")
 
 
 # Reference SQL (DuckDB) for the token counts.
