@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from aislekit.operators import rates as R
+from aislekit.operators.forest import grown_trees
 from aislekit.sources.tables import read_table
 
 SCHEMA = "sample_id long, glyph_ids string, ability_id int, character_id int, class_id int, win_rate double"
@@ -102,6 +103,29 @@ def test_forest_cv_planted_signal(spark):
     assert min(r["r2"] for r in cv) > 0.5
 
 
+def test_trees_are_the_same_however_few_samples_a_task_may_hold(spark):
+    rnd = random.Random(3)
+    rows = [(i, ",".join(str(rnd.randint(1, 9)) for _ in range(rnd.randint(1, 6))), 0, 0, 0, rnd.random()) for i in range(300)]
+    samples = R.forest_samples(spark.createDataFrame(rows, SCHEMA), R.fold_column(2))
+
+    def values(task_bags):
+        sums = Counter()
+        for r in grown_trees(samples, [0, 1], 2, 42, None, task_bags).collect():
+            sums[r["fold"], r["tree"], r["token"], r["bag"]] += r["value"]
+        return dict(sums)
+
+    assert values(40) == pytest.approx(values(1000))
+
+
+def test_trees_have_no_limit_of_depth(spark):
+    # Each rate is twice the one before, so that every split takes off only the highest.
+    rows = [(i, ",".join(["1"] * i), 0, 0, 0, 2.0**i) for i in range(1, 61)]
+    samples = R.forest_samples(spark.createDataFrame(rows * 8, SCHEMA), R.F.lit(0)).withColumn("key", R.F.xxhash64("key", R.F.rand(1)))
+    asked = samples.withColumn("fold", R.F.lit(1).cast("bigint"))
+    got = {r["bag"].count("1"): r["value"] for r in grown_trees(samples.unionByName(asked), [1], 1, 42, None).where("bag is not null").collect()}
+    assert got == pytest.approx({i: 2.0**i for i in range(1, 61)})
+
+
 def test_samples_csv_with_index_column(spark, scratch):
     from aislekit.sources.samples import read_samples_csv
 
