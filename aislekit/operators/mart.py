@@ -10,7 +10,8 @@ Variants (``MartOptions``):
 
 * ``launch_scope="group"``: the launch flag is the event group's own flag;
   ``"user_day"``: 1 on every event-side row of a user who launched the app
-  that day from any service.
+  that day from any service; ``both_launch_flags`` adds the group's own flag
+  as ``group_launch_flg``.
 * ``store_level``: only orders and events at open dark stores count, and
   event groups are split by store; money is not, so it repeats per store
   group unless ``money_by_store`` is set.
@@ -43,6 +44,7 @@ class MartOptions:
     apply_blocked: bool = True
     with_cm2: bool = True
     drop_numeric_services: bool = False
+    both_launch_flags: bool = False
 
 
 DAILY = MartOptions()
@@ -190,7 +192,7 @@ def user_day_launches(events: DataFrame, store_ids: DataFrame | None = None) ->
     launches = events.where(F.col("event_name") == LAUNCH_EVENT)
     if store_ids is not None:
         launches = _at_stores(launches, store_ids)
-    return launches.select("event_date", "user_id").distinct().withColumn("_launch", F.lit(1))
+    return launches.select("event_date", "user_id").distinct()
 
 
 def active_users(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -209,15 +211,39 @@ def with_first_orders(rows: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("first_order_id_arr").alias("_reg_ids"),
     )
     rows = rows.join(reg, list(REGISTRY_KEYS), "left")
-    from_today = (F.size("order_arr") > 0) & F.col("_reg_dt").isNull()
+    return with_first_order_columns(rows, F.col("_reg_dt"), F.col("_reg_ids")).drop("_reg_dt", "_reg_ids")
+
+
+def with_first_order_columns(rows: DataFrame, day: Column, ids: Column) -> DataFrame:
+    from_today = (F.size("order_arr") > 0) & day.isNull()
     return rows.withColumns(
         {
-            "first_order_id_arr": F.when(from_today, F.col("order_arr")).otherwise(
-                F.coalesce(F.col("_reg_ids"), empty_string_array())
-            ),
-            "first_order_dt": F.when(from_today, F.col("event_date")).otherwise(F.col("_reg_dt")),
+            "first_order_id_arr": F.when(from_today, F.col("order_arr")).otherwise(F.coalesce(ids, empty_string_array())),
+            "first_order_dt": F.when(from_today, F.col("event_date")).otherwise(day),
         }
-    ).drop("_reg_dt", "_reg_ids")
+    )
+
+
+def with_user_facts(rows: DataFrame, registry: DataFrame, first_seen: DataFrame, launches: DataFrame | None = None) -> DataFrame:
+    """Mart rows with first-order columns, ``min_date_overall`` and, given
+    ``launches``, ``_launch``: whether the user launched the app that day.
+
+    All that is known of a user is gathered in one row first. The mart rows are
+    wide; so they are shuffled once, not for each of the tables."""
+    fact = lambda df, name, *columns: df.select("user_id", F.struct(*columns).alias(name))
+    orders = fact(registry, "_orders", "service_name", "delivery_type", "first_order_dt", "first_order_id_arr")
+    facts = orders.unionByName(fact(first_seen, "_seen", "first_date"), allowMissingColumns=True)
+    if launches is not None:
+        facts = facts.unionByName(fact(launches, "_launches", "event_date"), allowMissingColumns=True)
+    names = [c for c in facts.columns if c != "user_id"]
+    users = facts.where("user_id is not null").groupBy("user_id").agg(*[F.collect_list(c).alias(c) for c in names])
+    rows = rows.join(users, "user_id", "left")
+    if launches is not None:
+        rows = rows.withColumn("_launch", F.coalesce(F.exists("_launches", lambda x: x.event_date == F.col("event_date")), F.lit(False)))
+    own = F.filter("_orders", lambda x: (x.service_name == F.col("service_name")) & (x.delivery_type == F.col("delivery_type")))
+    rows = rows.withColumn("_first", F.try_element_at(own, F.lit(1)))
+    rows = with_first_order_columns(rows, F.col("_first.first_order_dt"), F.col("_first.first_order_id_arr"))
+    return rows.withColumn("_seen", F.explode_outer("_seen")).withColumn("min_date_overall", F.col("_seen.first_date")).drop(*names, "_first")
 
 
 def mart_rows(
@@ -236,14 +262,9 @@ def mart_rows(
     variants, ``events`` by default."""
     store_ids = dark_store_ids(stores) if opts.store_level else None
     rows = combined_groups(orders, economics, events, opts, stores, store_ids)
-    if opts.launch_scope == "user_day":
-        launches = user_day_launches(events if launches is None else launches, store_ids)
-        rows = rows.join(launches, ["event_date", "user_id"], "left").withColumn(
-            "app_launch_flg",
-            F.when(F.col("has_events") & F.col("_launch").isNotNull(), 1).otherwise(0),
-        )
-    elif opts.launch_scope != "group":
+    if opts.launch_scope not in ("group", "user_day"):
         raise ValueError(f"unknown launch_scope {opts.launch_scope!r}")
+    by_user_day = opts.launch_scope == "user_day"
 
     if opts.apply_blocked and blocked_users is not None:
         blocked = (
@@ -253,9 +274,13 @@ def mart_rows(
         )
         rows = join_small(rows, blocked, "user_id", "left_anti")
 
-    rows = with_first_orders(rows, registry)
-    seen = first_seen.select("user_id", F.col("first_date").alias("min_date_overall"))
-    rows = rows.join(seen, "user_id", "left")
+    launches = user_day_launches(events if launches is None else launches, store_ids) if by_user_day else None
+    rows = with_user_facts(rows, registry, first_seen, launches)
+    if by_user_day:
+        launched = F.when(F.col("has_events") & F.col("_launch"), 1).otherwise(0)
+        rows = rows.withColumns({"group_launch_flg": F.col("app_launch_flg"), "app_launch_flg": launched})
+        if opts.both_launch_flags:
+            return rows.select(*mart_columns(opts), "group_launch_flg")
     return rows.select(*mart_columns(opts))
 
 
