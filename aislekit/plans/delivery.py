@@ -160,9 +160,17 @@ def build_mart(
     registry and first-seen dates are narrowed to them during their scans, so
     that a short run doesn't shuffle the whole tables."""
     path = path or (tables.store_mart if opts.store_level else tables.daily_mart)
+    rows = rows_of_days(spark, inputs, tables, lo, hi, opts, users)
+    replace_partitions(rows, path, "event_date", day_range(lo, hi), sort_within=M.MART_SORT)
+    return read_mart(spark, path, opts).where(between_days("event_date", lo, hi))
+
+
+def rows_of_days(
+    spark: SparkSession, inputs: MartInputs, tables: MartTables, lo: dt.date, hi: dt.date, opts: M.MartOptions, users: DataFrame | None = None
+) -> DataFrame:
     day_inputs = inputs.days(lo, hi)
     own = lambda table: table if users is None else table.join(users, "user_id", "left_semi")
-    rows = M.mart_rows(
+    return M.mart_rows(
         day_inputs.orders,
         day_inputs.economics,
         day_inputs.events,
@@ -173,8 +181,21 @@ def build_mart(
         inputs.stores,
         day_inputs.launches,
     )
-    replace_partitions(rows, path, "event_date", day_range(lo, hi), sort_within=M.MART_SORT)
-    return read_mart(spark, path, opts).where(between_days("event_date", lo, hi))
+
+
+def build_launch_versions(spark: SparkSession, inputs: MartInputs, tables: MartTables, lo: dt.date, hi: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Rebuild days [lo, hi] of the daily mart with either meaning of the launch
+    flag. The rows are worked out once, with both flags, and stored by day."""
+    days = day_range(lo, hi)
+    rows = rows_of_days(spark, inputs, tables, lo, hi, replace(M.DAILY_USER_LAUNCH, both_launch_flags=True))
+    stored = new_run_dir(spark, "mart_rows")
+    replace_partitions(rows, stored, "event_date", days, sort_within=M.MART_SORT)
+    both = read_partitioned(spark, stored, rows.schema, rows.columns)
+    versions = {tables.daily_mart: both.withColumn("app_launch_flg", F.col("group_launch_flg")), tables.daily_mart_user_launch: both}
+    for path, version in versions.items():
+        replace_partitions(version.drop("group_launch_flg"), path, "event_date", days, sort_within=M.MART_SORT, clustered=True)
+    old, new = (read_mart(spark, path).where(between_days("event_date", lo, hi)) for path in versions)
+    return old, new
 
 
 def read_mart(spark: SparkSession, path: str, opts: M.MartOptions = M.DAILY) -> DataFrame:
@@ -278,8 +299,8 @@ def mart_version_compare_job(spark, base, lo=None, hi=None, out=None) -> DataFra
     inputs = MartInputs.from_folder(spark, base)
     lo, hi = day_span(inputs, lo, hi)
     tables = _tables(spark, out, "mart_versions")
-    old = run_mart(spark, inputs, tables, lo, hi, M.DAILY)
-    new = build_mart(spark, inputs, tables, lo, hi, M.DAILY_USER_LAUNCH, tables.daily_mart_user_launch)
+    refresh_registry(spark, inputs, tables, lo, hi)
+    old, new = build_launch_versions(spark, inputs, tables, lo, hi)
     return compare_versions(old, new, MART_KEYS)
 
 

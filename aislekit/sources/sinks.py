@@ -35,17 +35,20 @@ def replace_partitions(
     days: Iterable[dt.date],
     sort_within: Sequence[str] = (),
     fmt: str = "parquet",
+    clustered: bool = False,
 ) -> list[dt.date]:
     """Write ``df`` partitioned by ``part_col``, replacing exactly ``days``.
 
     Rows of ``df`` outside ``days`` are a caller error and are rejected by a
     filter. Returns the requested days that came out empty (and were cleared).
+    Rows that already lie together by day (``clustered``) aren't shuffled again.
     """
     days = sorted(set(days))
     df = df.where(F.col(part_col).isin(*days)) if days else df.limit(0)
     # Adaptive rebalance: rows of a day are clustered into a few files of the
     # advisory size, and a day too large for one task is split.
-    df = df.hint("rebalance", part_col)
+    if not clustered:
+        df = df.hint("rebalance", part_col)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     seen = Observation(f"days_written_{part_col}")
