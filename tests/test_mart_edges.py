@@ -327,3 +327,31 @@ def test_backfill_of_an_earlier_day_keeps_one_registry_row_per_key(spark, scratc
 def test_integer_literals_hold_no_line_break(spark):
     texts = spark.createDataFrame([("12",), ("12\n",), ("-3",), ("x",)], "s string")
     assert [r[0] for r in texts.select(is_integer_literal("s")).collect()] == [True, False, True, False]
+
+
+def test_wide_mart_rows_are_shuffled_once_for_all_user_facts(spark):
+    empty = lambda schema: spark.createDataFrame([], schema)
+    rows = empty("event_date date, user_id string, service_name string, delivery_type string, order_arr array<string>, product_arr array<string>")
+    registry = empty("user_id string, service_name string, delivery_type string, first_order_dt date, first_order_id_arr array<string>")
+    seen, launches = empty("user_id string, first_date date"), empty("event_date date, user_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mart.with_user_facts(rows, registry, seen, launches)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0] and "Input" in part]
+    assert sum("product_arr" in part for part in exchanges) == 1
+
+
+def test_launch_versions_equal_marts_built_one_by_one(spark, scratch):
+    ev = [event(1, D1, "app_launch", "u", service="market"), event(2, D1, "catalog_main", "u"), event(3, D2, "app_launch", "v")]
+    base = write_tables(spark, f"{scratch}/t", ev, [order("o1", D1, "u"), order("o2", D2, "w")], [], [("u", D1), ("u", D2)])
+    inputs, together, alone = MartInputs.from_folder(spark, base), D.MartTables(f"{scratch}/a"), D.MartTables(f"{scratch}/b")
+    for tables in (together, alone):
+        D.refresh_registry(spark, inputs, tables, D1, D3)
+    versions = D.build_launch_versions(spark, inputs, together, D1, D3)
+    for got, opts, path in zip(versions, (mart.DAILY, mart.DAILY_USER_LAUNCH), (alone.daily_mart, alone.daily_mart_user_launch)):
+        want = D.build_mart(spark, inputs, alone, D1, D3, opts, path)
+        assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
