@@ -28,6 +28,8 @@ from aislekit.operators.joins import fits_broadcast
 from aislekit.session import new_run_dir, ship_package
 
 TASK_BAGS = 250_000  # bags below which one task grows the rest of a node
+TASK_SAMPLES = 50_000  # samples that one task deals to the trees
+FILLED = 50_000_000  # counts, with those of 0, that a task holds for fast look-up
 DRAWS = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
 NODE_KEYS = ("fold", "tree", "node")
 
@@ -49,65 +51,122 @@ def token_entries(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, l
     return row[first], feature[first], np.diff(np.r_[first, len(row)]), [names[i] for i in order]
 
 
-def best_splits(node, feature, count, weight, total, node_weight, node_total) -> tuple[np.ndarray, ...]:
+def runs(x: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.r_[True, x[1:] != x[:-1]][: len(x)])
+
+
+def sums_by_cell(cell: np.ndarray, weight: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``cell, weight, total`` summed by cell and ordered by it, without cells that have no weight."""
+    order = np.argsort(cell)
+    cell = cell[order]
+    first = runs(cell)
+    weights, totals = np.add.reduceat(weight[order], first), np.add.reduceat(total[order], first)
+    found = np.flatnonzero(weights > 0)
+    return cell[first[found]], weights[found], totals[found]
+
+
+def best_splits(node, feature, count, weight, total, node_weight, node_mean) -> tuple[np.ndarray, ...]:
     """The split of each node that lowers the squared error most:
     ``node, feature, threshold, gain``; nodes that no split improves are left out.
 
-    The entries name the counts above 0; what a node has beyond them has count 0."""
-    mean = node_total / np.maximum(node_weight, 1)
-    features, counts = feature.max(initial=0) + 1, count.max(initial=0) + 1
-    key = (node * features + feature) * counts + (counts - 1 - count)  # high counts first
-    order = np.argsort(key)
-    key, weight, total = key[order], weight[order], (total - weight * mean[node])[order]
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-    if not len(first):
-        return first, first, first.astype(float), first.astype(float)
-    key, weight, total = key[first], np.add.reduceat(weight, first), np.add.reduceat(total, first)
-    column, value = key // counts, counts - 1 - key % counts
-    new = np.r_[True, column[1:] != column[:-1]]
-    start = np.flatnonzero(new)[np.cumsum(new) - 1]
-    above = lambda x: (sums := np.cumsum(x)) - (sums - x)[start]
+    The entries name the counts above 0, ordered by node, feature and falling
+    count; what a node has beyond them has count 0. ``total`` is what the entry's
+    samples have above the node's mean."""
+    column = runs(node * (feature.max(initial=0) + 1) + feature)
+    sizes = np.diff(np.r_[column, len(node)])
+    above = lambda x: (sums := np.cumsum(x)) - np.repeat((sums - x)[column], sizes)
     right, right_total = above(weight), above(total)
-    lower = np.where(np.r_[new[1:], True], 0, np.r_[value[1:], 0])
-    node = column // features
     left = node_weight[node] - right
     gain = np.where(left > 0, right_total**2 * (1 / right + 1 / np.maximum(left, 1)), 0.0)
-    gain[gain <= 1e-18 * node_weight[node] * mean[node] ** 2] = 0.0  # rounding, not a difference
-    starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-    most = np.repeat(np.maximum.reduceat(gain, starts), np.diff(np.r_[starts, len(node)]))
-    at = np.flatnonzero((gain >= most * (1 - 1e-9)) & (gain > 0))  # of equal ones the first token, however sums were rounded
-    at = at[np.r_[True, node[at][1:] != node[at][:-1]][: len(at)]]
-    return node[at], column[at] % features, (value[at] + lower[at]) / 2, gain[at]
+    gain[gain <= 1e-18 * (node_weight * node_mean**2)[node]] = 0.0  # rounding, not a difference
+    first = runs(node)
+    if not len(first):
+        return first, first, gain, gain
+    most = np.repeat(np.maximum.reduceat(gain, first), np.diff(np.r_[first, len(node)]))
+    at = np.flatnonzero((gain >= most * (1 - 1e-8)) & (gain > 0))  # of equal ones the first token, however sums were rounded
+    at = at[runs(node[at])]
+    after = np.minimum(at + 1, len(node) - 1)
+    lower = np.where((after > at) & (node[after] == node[at]) & (feature[after] == feature[at]), count[after], 0)
+    return node[at], feature[at], (count[at] + lower) / 2, gain[at]
+
+
+def exact(x: np.ndarray) -> np.ndarray:
+    """``x`` with so many binary places that sums and differences of any of it aren't rounded."""
+    step = 2.0 ** (math.ceil(math.log2(np.abs(x).sum() or 1.0)) - 52)
+    return np.round(x / step) * step
 
 
 def grow(row, feature, count, weight, total, features: int, levels: float) -> tuple[np.ndarray, np.ndarray]:
-    """The prediction for each row and each feature's gain, of a tree grown level by level."""
+    """The prediction for each row and each feature's gain, of a tree grown level by level.
+
+    While nodes are large, each has a table of sums by feature and count. Only the
+    smaller part of a split is added up; the larger one has what remains. So a
+    tree that takes off few rows at a time costs little for each of its levels."""
     predicted, gains = np.full(len(weight), np.nan), np.zeros(features)
-    node, live, nodes = np.zeros(len(weight), np.int64), np.arange(len(weight)), 1
+    if not weight.any():  # a tree that drew no sample at all
+        return predicted, gains
+    counts = count.max() + 1
+    names, kind = np.unique(feature * counts + counts - 1 - count, return_inverse=True)  # a feature's high counts first
+    kinds, name_feature, name_count = len(names), names // counts, counts - 1 - names % counts
+    place, first = row * features + feature, np.searchsorted(row, np.arange(len(weight) + 1))
+    size, first = np.diff(first), first[:-1]
+    filled = np.zeros(len(weight) * features if len(weight) * features <= FILLED else 0, np.min_scalar_type(counts))  # all counts, also those of 0
+    if len(filled):
+        filled[place] = count
+    middle = total.sum() / weight.sum()
+    rest = exact(total - weight * middle)
+
+    def cells(rows: np.ndarray, node: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, ...]:
+        sizes = size[rows]
+        at = np.repeat(first[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.repeat(node * kinds, sizes) + kind[at], np.repeat(weight[rows], sizes), np.repeat(rest, sizes)
+
+    live, node, nodes, tables = np.arange(len(weight)), np.zeros(len(weight), np.int64), 1, None
     while len(live):
-        node_weight = np.bincount(node[live], weight[live], nodes)
-        node_total = np.bincount(node[live], total[live], nodes)
-        if not node_weight.all():  # a tree that drew no sample at all
-            break
-        predicted[live] = (node_total / node_weight)[node[live]]
+        w, t = weight[live], total[live]
+        node_weight = np.bincount(node, w, nodes)
+        mean = np.bincount(node, t, nodes) / node_weight
+        predicted[live] = mean[node]
         if levels <= 0:
             break
         levels -= 1
-        drawn = weight[row] > 0
-        r = row[drawn]
-        split, by, threshold, gain = best_splits(node[r], feature[drawn], count[drawn], weight[r], total[r], node_weight, node_total)
-        np.add.at(gains, by, gain)
-        child, by_node, limit = np.full(nodes, -1), np.full(nodes, -1), np.zeros(nodes)
+        if len(live) < 1000 or nodes * kinds > 16 * len(live):  # sorting few entries takes less than a table
+            tables = None
+            cell, weights, totals = sums_by_cell(*cells(live, node, t - w * mean[node]))
+            at = cell // kinds
+        else:
+            if tables is None:
+                cell, *values = cells(live, node, rest[live])
+                tables = [np.bincount(cell, x, nodes * kinds) for x in values]
+            else:
+                rows = np.bincount(node, minlength=nodes)
+                smaller = (rows[1::2] < rows[::2]).astype(np.int64)
+                part = np.flatnonzero(smaller[node >> 1] == node & 1)
+                cell, *values = cells(live[part], node[part] >> 1, rest[live[part]])
+                pairs = np.arange(nodes // 2)
+                for i, x in enumerate(values):
+                    added = np.bincount(cell, x, nodes // 2 * kinds).reshape(-1, kinds)
+                    whole, both = tables[i].reshape(-1, kinds)[split], np.empty((nodes // 2, 2, kinds))
+                    both[pairs, smaller], both[pairs, 1 - smaller] = added, np.subtract(whole, added, out=whole)
+                    tables[i] = both.ravel()
+            cell = np.flatnonzero(tables[0] > 0)
+            at, weights = cell // kinds, tables[0][cell]
+            totals = tables[1][cell] - weights * (mean - middle)[at]
+        of = cell - at * kinds
+        split, by, threshold, gain = best_splits(at, name_feature[of], name_count[of], weights, totals, node_weight, mean)
+        gains += np.bincount(by, gain, features)
+        child, by_node, limit = np.full(nodes, -1), np.zeros(nodes, np.int64), np.zeros(nodes)
         child[split], by_node[split], limit[split] = 2 * np.arange(len(split)), by, threshold
-        high = (feature == by_node[node[row]]) & (count > limit[node[row]])
-        right = np.zeros(len(weight), np.int64)
-        right[row[high]] = 1
-        below = child[node[live]]
-        live, below = live[below >= 0], below[below >= 0]
-        node[:] = -1
-        node[live] = below + right[live]
-        kept = node[row] >= 0
-        row, feature, count, nodes = row[kept], feature[kept], count[kept], 2 * len(split)
+        going = np.flatnonzero(child[node] >= 0)
+        live, node = live[going], node[going]
+        asked = live * features + by_node[node]
+        if len(filled):
+            own_count = filled[asked]
+        else:
+            at = np.minimum(np.searchsorted(place, asked), len(place) - 1)
+            own_count = np.where(place[at] == asked, count[at], 0)
+        node, nodes = child[node] + (own_count > limit[node]), 2 * len(split)
     return predicted, gains
 
 
@@ -156,6 +215,15 @@ def bags_of_trees(batch: pa.RecordBatch, tops: dict[tuple[int, int], Top], folds
             yield fold, tree, node, weight, total, held
 
 
+def packed(bags: pa.Array, weight: np.ndarray, total: np.ndarray, held: np.ndarray) -> bytes:
+    """Bags of a node as one value, which Spark passes on faster than lists."""
+    batch = pa.RecordBatch.from_arrays([bags, pa.array(weight), pa.array(total), pa.array(held)], names=["bag", "weight", "total", "held"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def split_large_nodes(samples: DataFrame, folds: list[int], trees: int, seed: int, levels: float, task_bags: int) -> tuple[dict, list]:
     """The first splits of all trees, down to nodes of at most ``task_bags``
     bags, and the gains ``(fold, tree, token, gain)`` of these splits."""
@@ -184,13 +252,15 @@ def split_large_nodes(samples: DataFrame, folds: list[int], trees: int, seed: in
 
     def choose(table: pa.Table) -> pa.Table:
         whole = table.filter(pc.is_null(table["token"]))
-        table = table.filter(pc.and_(pc.is_valid(table["token"]), pc.greater(table["weight"], 0))).sort_by("token")
+        table = table.filter(pc.and_(pc.is_valid(table["token"]), pc.greater(table["weight"], 0))).sort_by([("token", "ascending"), ("count", "descending")])
         key = [whole[c][0].as_py() for c in NODE_KEYS]
         bags, weight, total = (whole[c].to_numpy() for c in ("bags", "weight", "total"))
+        mean = total / np.maximum(weight, 1)
         codes = table["token"].combine_chunks().dictionary_encode()
         column = lambda c: table[c].to_numpy()
-        _, by, threshold, gain = best_splits(np.zeros(len(table), np.int64), codes.indices.to_numpy().astype(np.int64), column("count"), column("weight"), column("total"), weight, total)
-        result = dict(zip(NODE_KEYS, key)) | {"token": None, "threshold": None, "gain": None, "high": None, "bags": bags[0], "mean": total[0] / max(weight[0], 1)}
+        above_mean = column("total") - column("weight") * mean
+        _, by, threshold, gain = best_splits(np.zeros(len(table), np.int64), codes.indices.to_numpy().astype(np.int64), column("count"), column("weight"), above_mean, weight, mean)
+        result = dict(zip(NODE_KEYS, key)) | {"token": None, "threshold": None, "gain": None, "high": None, "bags": bags[0], "mean": mean[0]}
         if len(by):
             token = codes.dictionary[int(by[0])].as_py()
             high = column("bags")[(codes.indices.to_numpy() == by[0]) & (column("count") > threshold[0])].sum()
@@ -228,8 +298,10 @@ def grown_trees(samples: DataFrame, folds: list[int], trees: int, seed: int, max
     spark = samples.sparkSession
     ship_package(spark)
     path = new_run_dir(spark, "forest_samples")
-    samples.repartition("bag").sortWithinPartitions("bag", "key").write.parquet(path)
-    samples = spark.read.schema(samples.schema).parquet(path)
+    # A few MB of samples are hours of work, so they are dealt by their number, not by their size.
+    tasks = max(spark.sparkContext.defaultParallelism, samples.count() // TASK_SAMPLES)
+    samples.repartition(tasks, "bag").sortWithinPartitions("bag", "key").write.parquet(path)
+    samples = spark.read.schema(samples.schema).parquet(path).repartition(tasks, "bag")
     levels = math.inf if max_depth is None else max_depth
     tops, gains = split_large_nodes(samples, folds, trees, seed, levels, task_bags)
 
@@ -241,26 +313,19 @@ def grown_trees(samples: DataFrame, folds: list[int], trees: int, seed: int, max
             for fold, tree, node, weight, total, held in found:
                 top = tops[fold, tree] if tops else Top()
                 rows = []
-                for one in np.unique(node):
+                for one in np.unique(node) if top.splits else [0]:
                     at = np.flatnonzero((node == one) & ((weight > 0) | held))
                     w, t = weight[at], total[at]
                     settled = one in top.values
                     if settled:  # any part of such a node predicts the same
                         w, t = np.ones(len(at)), np.full(len(at), top.values[one])
-                    rows.append((fold, tree, int(one), part if settled else 0, top.depth[one], bags.take(pa.array(at)), w, t, held[at]))
-                columns = list(zip(*rows))
-                listed = lambda arrays, kind: pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum([len(a) for a in arrays])], pa.int32()), pa.concat_arrays([pa.array(a, kind) for a in arrays])
-                )
-                kinds = (pa.string(), pa.float64(), pa.float64(), pa.bool_())
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(c, pa.int64()) for c in columns[:5]], *[listed(c, kind) for c, kind in zip(columns[5:], kinds)]],
-                    names=[*NODE_KEYS, "part", "depth", "bags", "weights", "totals", "held"],
-                )
+                    rows.append((fold, tree, int(one), part if settled else 0, top.depth[one], packed(bags.take(pa.array(at)), w, t, held[at])))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=[*NODE_KEYS, "part", "depth", "bags"])
 
     def finish(table: pa.Table) -> pa.Table:
-        flat = lambda c: pc.list_flatten(table[c]).combine_chunks()
-        bags, weight, total, held = flat("bags"), flat("weights").to_numpy(), flat("totals").to_numpy(), flat("held").to_numpy(zero_copy_only=False)
+        found = pa.concat_tables([pa.ipc.open_stream(b.as_buffer()).read_all() for b in table["bags"]])
+        bags = found["bag"].combine_chunks()
+        weight, total, held = (found[c].to_numpy() for c in ("weight", "total", "held"))
         row, feature, count, names = token_entries(bags)
         predicted, gain = grow(row, feature, count, weight, total, len(names), levels - table["depth"][0].as_py())
         used, asked = np.flatnonzero(gain), np.flatnonzero(held & ~np.isnan(predicted))
@@ -270,9 +335,7 @@ def grown_trees(samples: DataFrame, folds: list[int], trees: int, seed: int, max
         of_bags = pa.concat_arrays([pa.nulls(len(used), pa.string()), bags.take(pa.array(asked))])
         return pa.table([same("fold"), same("tree"), tokens, of_bags, pa.array(np.r_[gain[used], predicted[asked]])], names=["fold", "tree", "token", "bag", "value"])
 
-    dealt = samples.mapInArrow(
-        deal, "fold long, tree long, node long, part long, depth long, bags array<string>, weights array<double>, totals array<double>, held array<boolean>"
-    )
+    dealt = samples.mapInArrow(deal, "fold long, tree long, node long, part long, depth long, bags binary")
     schema = "fold long, tree long, token string, bag string, value double"
     grown = dealt.groupBy(*NODE_KEYS, "part").applyInArrow(finish, schema)
     if not gains:

@@ -24,6 +24,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -250,8 +251,8 @@ def fit_forest(spark: SparkSession, samples: DataFrame, num_trees: int = 100, ma
     total = sum(shares.values()) or 1.0
     importance = {FEATURE_PREFIX + t: shares.get(t, 0.0) / total for t in vocabulary(with_tokens(samples))}
     ranked = sorted(importance, key=lambda name: (-importance[name], name))
-    rows = [(name, importance[name], rank + 1) for rank, name in enumerate(ranked)]
-    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+    columns = [pa.array(ranked, pa.string()), pa.array([importance[name] for name in ranked], pa.float64()), pa.array(range(1, len(ranked) + 1), pa.int32())]
+    return spark.createDataFrame(pa.table(columns, ["feature", "importance", "rank"]))
 
 
 def fold_column(k: int, key: str = "sample_id"):
@@ -274,8 +275,9 @@ def cross_validate_forest(
     found = folds.collect()
     n = sum(r["n_test"] for r in found)
     r2 = lambda r: 1 - r["error"] / r["spread"] if r["spread"] and r["error"] is not None else math.nan
-    rows = [(r["fold"] + 1, n - r["n_test"], r["n_test"], r2(r)) for r in sorted(found)]
-    return spark.createDataFrame(rows, "fold int, n_train long, n_test long, r2 double")
+    rows = [{"fold": r["fold"] + 1, "n_train": n - r["n_test"], "n_test": r["n_test"], "r2": r2(r)} for r in sorted(found)]
+    schema = pa.schema([("fold", pa.int32()), ("n_train", pa.int64()), ("n_test", pa.int64()), ("r2", pa.float64())])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 # Reference SQL (DuckDB) for the token counts.

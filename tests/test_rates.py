@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from aislekit.operators import rates as R
-from aislekit.operators.forest import grown_trees
+from aislekit.operators.forest import grow, grown_trees
 from aislekit.sources.tables import read_table
 
 SCHEMA = "sample_id long, glyph_ids string, ability_id int, character_id int, class_id int, win_rate double"
@@ -117,6 +118,24 @@ def test_trees_are_the_same_however_few_samples_a_task_may_hold(spark):
     assert values(40) == pytest.approx(values(1000))
 
 
+def test_a_deep_tree_takes_little_longer_than_its_first_levels():
+    # Each split takes off the highest counts only; the other 40 tokens of a row tell nothing.
+    highest = np.repeat(np.arange(1, 61), 200)
+    row, feature = np.divmod(np.arange(len(highest) * 41), 41)
+    count = np.where(feature == 0, highest[row], 1)
+    rate = 1.5 ** highest.astype(float)
+
+    def seconds(levels):
+        began = time.process_time()
+        predicted, _ = grow(row, feature, count, np.ones(len(rate)), rate, 41, levels)
+        return time.process_time() - began, predicted
+
+    few = min(seconds(2)[0] for _ in range(3))
+    all_levels, predicted = min((seconds(math.inf) for _ in range(3)), key=lambda x: x[0])
+    assert predicted == pytest.approx(rate)
+    assert all_levels < 3 * few
+
+
 def test_trees_have_no_limit_of_depth(spark):
     # Each rate is twice the one before, so that every split takes off only the highest.
     rows = [(i, ",".join(["1"] * i), 0, 0, 0, 2.0**i) for i in range(1, 61)]
