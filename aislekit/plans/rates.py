@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +39,24 @@ def forest_cv_job(spark, base, k: int = 5) -> DataFrame:
 
 def rate_model_job(spark, base, k: int = 5) -> DataFrame:
     """The whole job: encode, fit the logit and the forest, validate the
-    forest; one long table of (model, term, value)."""
+    forest; one long table of (model, term, value).
+
+    The three run side by side, as the logit's many short jobs leave most cores idle."""
     samples = _samples(spark, base)
-    fit = R.fit_logit(samples)
-    logit = R.logit_summary(spark, fit, samples).select(
+    with ThreadPoolExecutor(3) as pool:
+        steps = [
+            lambda: R.cross_validate_forest(spark, samples, k),
+            lambda: R.fit_forest(spark, samples),
+            lambda: R.logit_summary(spark, R.fit_logit(samples), samples),
+        ]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        cv, forest, summary = (step.result() for step in running)
+    logit = summary.select(
         F.lit("logit").alias("model"), F.col("feature").alias("term"), F.col("coef").alias("value")
     )
-    forest = R.fit_forest(spark, samples).select(
+    forest = forest.select(
         F.lit("forest").alias("model"), F.col("feature").alias("term"), F.col("importance").alias("value")
     )
-    cv = R.cross_validate_forest(spark, samples, k)
     folds = cv.select(
         F.lit("forest_cv").alias("model"), F.concat(F.lit("fold_"), F.col("fold").cast("string")).alias("term"), F.col("r2").alias("value")
     )
