@@ -5,15 +5,19 @@ micro-batch is cleaned, labelled from the persisted replies with the
 advanced preset, and appended to the labelled and failed outputs; both
 outputs are written per batch id, so a replayed batch replaces its own
 rows and a restart neither relabels nor skips a file.
+
+``store_replies`` keeps the replies in buckets by review, so that a
+micro-batch shuffles only its own reviews to them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from aislekit.operators.joins import small_side
 from aislekit.operators.labels import Taxonomy
 from aislekit.plans.labelling import LABEL_REVIEW_COLUMNS, label_from_replies
 from aislekit.sources.reviews import review_lines_clean
@@ -35,6 +39,25 @@ LABEL_OUTPUT_SCHEMA = StructType(
 )
 
 
+def store_replies(spark: SparkSession, replies: DataFrame, path: str, buckets: int = 32) -> DataFrame:
+    """Write the model replies once, in buckets by review, and read them back."""
+    # Only tables have buckets. The table is dropped again; its files stay.
+    name = f"replies_{uuid.uuid4().hex}"
+    rows = replies.select("review_id", "attempt", "reply").repartition(buckets, "review_id")
+    rows.write.mode("overwrite").bucketBy(buckets, "review_id").sortBy("review_id").option("path", path).format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def label_batch(batch: DataFrame, replies: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Labels of a micro-batch of review lines."""
+    # Merge joins: broadcasts would bring every batch's reviews and labels to the driver.
+    reviews = review_lines_clean(batch).hint("merge")
+    own = replies.join(reviews.select("review_id"), "review_id", "left_semi")
+    return label_from_replies(reviews, own, taxonomy).select(*LABEL_REVIEW_COLUMNS)
+
+
 def run_label_stream(
     spark: SparkSession,
     inbox: str,
@@ -48,16 +71,12 @@ def run_label_stream(
     lines = read_feed(spark, inbox, schema, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        reviews = review_lines_clean(batch)
-        # A micro-batch holds a few files: narrow the replies to its reviews
-        # with a broadcast semi join before the labelling join.
-        ids = small_side(reviews.select("review_id").distinct())
-        own = replies.join(ids, "review_id", "left_semi")
-        result = label_from_replies(reviews, own, taxonomy).select(*LABEL_REVIEW_COLUMNS)
+        result = label_batch(batch, replies, taxonomy)
         result.persist()
+        rows = result.hint("rebalance")  # else each bucket becomes a file
         try:
-            write_changes(result.where(F.col("status") == "labelled"), batch_id, f"{out}/labelled")
-            write_changes(result.where(F.col("status") == "failed"), batch_id, f"{out}/failed")
+            write_changes(rows.where(F.col("status") == "labelled"), batch_id, f"{out}/labelled")
+            write_changes(rows.where(F.col("status") == "failed"), batch_id, f"{out}/failed")
         finally:
             result.unpersist()
 

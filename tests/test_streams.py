@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from aislekit.operators.labels import Taxonomy
 from aislekit.streaming import delivery as SD
 from aislekit.streaming import registry as SG
+from aislekit.streaming import reviews as SR
 
 from test_mart_edges import ECON, ORDERS, order
 
@@ -80,3 +82,19 @@ def test_registry_reads_the_same_before_and_after_folding(spark, scratch):
     # A later snapshot that was never finished is not read.
     spark.createDataFrame([], SG.REGISTRY_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/snapshots/through=9")
     assert SG.last_folded(spark, scratch) == 2
+
+
+def test_a_batch_of_reviews_is_labelled_without_broadcasts(spark, scratch):
+    # Reviews and replies are made up for the test.
+    texts = [(1, "f", 1, " slow courier "), (2, "f", 2, "fine"), (3, "f", 3, "no reply"), (4, "f", 4, " ")]
+    lines = spark.createDataFrame(texts, "review_id long, file_name string, line_no int, line string")
+    answer = '{"категория": "A", "подкатегория": "B", "теги": ["t"]}'
+    replies = spark.createDataFrame([(1, 1, "?"), (1, 2, answer), (2, 1, "?"), (9, 1, answer)], "review_id long, attempt int, reply string")
+    stored = SR.store_replies(spark, replies, f"{scratch}/replies")
+    assert sorted(stored.collect()) == sorted(replies.collect())
+    labels = SR.label_batch(lines, stored, Taxonomy(("A",), ("B",), ("t",)))
+    got = {r["review_id"]: (r["text"], r["category"], r["tags"], r["attempts"], r["error"]) for r in labels.collect()}
+    assert got == {1: ("slow courier", "A", ["t"], 2, None), 2: ("fine", None, None, 1, "unparsable"), 3: ("no reply", None, None, 0, "no_reply")}
+    plan = labels._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Broadcast" not in plan
+    assert "Bucketed: true" in plan
