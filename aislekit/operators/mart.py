@@ -1,10 +1,11 @@
 """The daily delivery mart: order rollup outer-joined to event groups,
 enriched with first-order data and first-seen dates.
 
-Plan shape: events and orders are each aggregated with partial (map-side)
-aggregation, so only pre-combined group rows are shuffled; the full outer
-join then meets two aggregates that are unique per key. Stores and blocked
-users are broadcast only after a bounded count proves them small.
+Plan shape: events and orders are each shuffled once, by user. Their groups,
+the outer join of the two and the join with all that is known of a user keep
+that layout, so the wide rows move only once more, when they are written by
+day. Stores and blocked users are broadcast only after a bounded count proves
+them small.
 
 Variants (``MartOptions``):
 
@@ -20,6 +21,7 @@ Variants (``MartOptions``):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +72,20 @@ def _at_stores(df: DataFrame, store_ids: DataFrame) -> DataFrame:
     return df.join(store_ids, "store_id", "left_semi")
 
 
+def outer_join_in_place(m: DataFrame, e: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of ``m`` and ``e`` on ``keys``: the keys, and each
+    side's row as a struct ``m`` and ``e``, null where it has none.
+
+    A join would shuffle both sides by all the keys, and its result again for
+    the next join; a grouping leaves rows that lie together by one of the keys
+    where they are. As in a join, null keys match nothing."""
+    no_match = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+    side = lambda df, name: df.select(*keys, F.when(no_match, name).alias("_alone"), F.struct(*df.columns).alias(name))
+    both = side(m, "m").unionByName(side(e, "e"), allowMissingColumns=True)
+    pairs = both.groupBy(*keys, "_alone").agg(F.collect_list("m").alias("m"), F.collect_list("e").alias("e"))
+    return pairs.withColumn("m", F.explode_outer("m")).withColumn("e", F.explode_outer("e")).drop("_alone")
+
+
 def combined_groups(
     orders: DataFrame,
     economics: DataFrame,
@@ -86,27 +102,19 @@ def combined_groups(
         events = _at_stores(events, store_ids)
     money_keys = ("store_id",) if (opts.store_level and opts.money_by_store) else ()
     event_keys = ("store_id",) if opts.store_level else ()
-    money = order_groups(mapped, economics, money_keys).withColumn("_m", F.lit(True)).alias("m")
-    ev = (
-        event_groups(events, event_keys, opts.drop_numeric_services)
-        .withColumn("_e", F.lit(True))
-        .alias("e")
-    )
-    keys = list(JOIN_KEYS) + list(money_keys)
-    cond = [F.col(f"m.{k}") == F.col(f"e.{k}") for k in keys]
-    joined = money.join(ev, cond, "full")
+    money = order_groups(mapped, economics, money_keys, by_user=True)
+    ev = event_groups(events, event_keys, opts.drop_numeric_services, by_user=True)
+    joined = outer_join_in_place(money, ev, (*JOIN_KEYS, *money_keys))
 
-    m_present = F.col("m._m").isNotNull()
-    e_present = F.col("e._e").isNotNull()
+    m_present = F.col("m").isNotNull()
+    e_present = F.col("e").isNotNull()
 
     def e_arr(name: str, empty: Column) -> Column:
         return F.coalesce(F.col(f"e.{name}"), empty)
 
-    cols: dict[str, Column] = {k: F.coalesce(F.col(f"m.{k}"), F.col(f"e.{k}")) for k in JOIN_KEYS}
+    cols: dict[str, Column] = {k: F.col(k) for k in JOIN_KEYS}
     if opts.store_level:
-        cols["store_id"] = (
-            F.coalesce(F.col("m.store_id"), F.col("e.store_id")) if money_keys else F.col("e.store_id")
-        )
+        cols["store_id"] = F.col("store_id" if money_keys else "e.store_id")
     cols.update(
         {
             "city": F.when(m_present, F.col("m.city")).otherwise(F.col("e.city")),

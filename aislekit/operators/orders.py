@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aislekit.functions.rules import sorted_distinct, sorted_distinct_elements, utc_date
 from aislekit.operators.eligibility import ELIGIBLE_ORDERS_SQL, mapped_orders
+from aislekit.operators.joins import shuffled_by_user
 
 ORDER_KEYS = ("event_date", "user_id", "os_name", "city", "delivery_type", "service_name")
 MONEY = "decimal(18,3)"
@@ -64,9 +65,12 @@ def order_aggregates() -> list[Column]:
     ]
 
 
-def order_groups(mapped: DataFrame, economics: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def order_groups(mapped: DataFrame, economics: DataFrame, extra_keys: Sequence[str] = (), by_user: bool = False) -> DataFrame:
+    """Money and order sets per order group; ``by_user`` leaves the groups of a
+    user together, for joins by user."""
     keys = list(ORDER_KEYS) + list(extra_keys)
-    return with_economics(mapped, economics).groupBy(*keys).agg(*order_aggregates())
+    priced = with_economics(mapped, economics)
+    return (shuffled_by_user(priced) if by_user else priced).groupBy(*keys).agg(*order_aggregates())
 
 
 def order_rollup(orders: DataFrame, economics: DataFrame) -> DataFrame:

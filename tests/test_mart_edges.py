@@ -355,3 +355,27 @@ def test_launch_versions_equal_marts_built_one_by_one(spark, scratch):
     for got, opts, path in zip(versions, (mart.DAILY, mart.DAILY_USER_LAUNCH), (alone.daily_mart, alone.daily_mart_user_launch)):
         want = D.build_mart(spark, inputs, alone, D1, D3, opts, path)
         assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_mart_groups_are_not_shuffled_again(spark, scratch):
+    """Events and orders move once, by user; their wide groups stay where they are."""
+    base = write_tables(spark, f"{scratch}/t", [event(1, D1, "app_launch", "u")], [order("o1", D1, "u")], [], [("u", D1)])
+    i = MartInputs.from_folder(spark, base)
+    registry = spark.createDataFrame([], "user_id string, service_name string, delivery_type string, first_order_dt date, first_order_id_arr array<string>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = mart.mart_rows(i.orders, i.economics, i.events, registry, i.first_seen, None, mart.DAILY_USER_LAUNCH)
+        plan = rows._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part.split("\n")[0] and "Input" in part]
+    assert exchanges and not [part for part in exchanges if "device_id_arr" in part or "product_arr" in part]
+
+
+def test_outer_join_in_place_equals_a_full_join(spark):
+    left = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", None, "z"), ("b", 1, "x"), ("b", 1, None)], "user_id string, k int, city string")
+    right = spark.createDataFrame([("a", 1, "p"), ("a", 1, "q"), ("a", None, "r"), ("c", 2, "s"), ("c", 2, "s")], "user_id string, k int, shop string")
+    got = mart.outer_join_in_place(left, right, ("user_id", "k")).select("user_id", "k", "m.city", "e.shop")
+    want = left.join(right, ["user_id", "k"], "full")
+    assert want.count() == 10
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
