@@ -5,7 +5,7 @@ Flags and activity columns share one grouping, so the mart computes them in
 one aggregation (one shuffle of pre-combined rows). Every aggregate here is
 idempotent (max, set, min, max_by), so repeated event rows need no separate
 deduplication pass, and the partial (map-side) aggregation absorbs hot users
-before the shuffle, except where groups are left together ``by_user``.
+before the shuffle; groups left together ``by_user`` spread them by day.
 """
 
 from __future__ import annotations
@@ -84,12 +84,14 @@ def event_groups(
     """Flags (and activity columns) per event group of eligible events.
 
     ``by_user`` leaves the groups of a user together, for joins by user. The
-    events are then shuffled before they are combined: each moves once, no task
-    has to hold the groups of a whole file, but one gets all events of a user."""
+    events are then shuffled before they are combined: each moves once, and no
+    task has to hold the groups of a whole file."""
     keys = list(EVENT_KEYS) + list(extra_keys)
     aggs = flag_aggregates() + (activity_aggregates() if activity else [])
     mapped = mapped_events(events, drop_numeric_services)
-    return (shuffled_by_user(mapped) if by_user else mapped).groupBy(*keys).agg(*aggs)
+    if by_user:
+        mapped, keys = shuffled_by_user(mapped), [*keys, "day_part"]
+    return mapped.groupBy(*keys).agg(*aggs)
 
 
 def funnel_flags(events: DataFrame, drop_numeric_services: bool = False) -> DataFrame:

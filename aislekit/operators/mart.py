@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from aislekit.functions.rules import empty_string_array
 from aislekit.operators.eligibility import FLAG_COLUMNS, LAUNCH_EVENT, mapped_events, mapped_orders, order_rules
 from aislekit.operators.funnel import event_groups
-from aislekit.operators.joins import join_small, small_side
+from aislekit.operators.joins import BY_USER, for_all_day_parts, join_small, small_side
 from aislekit.operators.orders import MONEY_COLUMNS, order_groups
 from aislekit.operators.registry import REGISTRY_KEYS
 
@@ -104,7 +104,7 @@ def combined_groups(
     event_keys = ("store_id",) if opts.store_level else ()
     money = order_groups(mapped, economics, money_keys, by_user=True)
     ev = event_groups(events, event_keys, opts.drop_numeric_services, by_user=True)
-    joined = outer_join_in_place(money, ev, (*JOIN_KEYS, *money_keys))
+    joined = outer_join_in_place(money, ev, (*JOIN_KEYS, "day_part", *money_keys))
 
     m_present = F.col("m").isNotNull()
     e_present = F.col("e").isNotNull()
@@ -112,7 +112,7 @@ def combined_groups(
     def e_arr(name: str, empty: Column) -> Column:
         return F.coalesce(F.col(f"e.{name}"), empty)
 
-    cols: dict[str, Column] = {k: F.col(k) for k in JOIN_KEYS}
+    cols: dict[str, Column] = {k: F.col(k) for k in (*JOIN_KEYS, "day_part")}
     if opts.store_level:
         cols["store_id"] = F.col("store_id" if money_keys else "e.store_id")
     cols.update(
@@ -245,7 +245,10 @@ def with_user_facts(rows: DataFrame, registry: DataFrame, first_seen: DataFrame,
         facts = facts.unionByName(fact(launches, "_launches", "event_date"), allowMissingColumns=True)
     names = [c for c in facts.columns if c != "user_id"]
     users = facts.where("user_id is not null").groupBy("user_id").agg(*[F.collect_list(c).alias(c) for c in names])
-    rows = rows.join(users, "user_id", "left")
+    if "day_part" in rows.columns:
+        rows = rows.join(for_all_day_parts(users), list(BY_USER), "left")
+    else:
+        rows = rows.join(users, "user_id", "left")
     if launches is not None:
         rows = rows.withColumn("_launch", F.coalesce(F.exists("_launches", lambda x: x.event_date == F.col("event_date")), F.lit(False)))
     own = F.filter("_orders", lambda x: (x.service_name == F.col("service_name")) & (x.delivery_type == F.col("delivery_type")))

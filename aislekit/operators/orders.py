@@ -70,7 +70,9 @@ def order_groups(mapped: DataFrame, economics: DataFrame, extra_keys: Sequence[s
     user together, for joins by user."""
     keys = list(ORDER_KEYS) + list(extra_keys)
     priced = with_economics(mapped, economics)
-    return (shuffled_by_user(priced) if by_user else priced).groupBy(*keys).agg(*order_aggregates())
+    if by_user:
+        priced, keys = shuffled_by_user(priced), [*keys, "day_part"]
+    return priced.groupBy(*keys).agg(*order_aggregates())
 
 
 def order_rollup(orders: DataFrame, economics: DataFrame) -> DataFrame:
